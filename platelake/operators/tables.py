@@ -106,6 +106,13 @@ def country_rows(det: DataFrame) -> DataFrame:
 
 def car_rows(det: DataFrame, legacy: bool = False) -> DataFrame:
     """Distinct (plateText, color, bodyStyle, make, createDateTime) with one sighting's frame and box."""
+    # event_date is a function of createDateTime, so every surviving row
+    # carries the right partition value.
+    return dedup_by(car_sightings(det, legacy), CAR_KEY)
+
+
+def car_sightings(det: DataFrame, legacy: bool = False) -> DataFrame:
+    """car columns for every detection, before dedup."""
     car = _car()
     plate_text = F.col("plate.text")
     make = first_field(car.getField("makeModelYear"), "make")
@@ -113,7 +120,7 @@ def car_rows(det: DataFrame, legacy: bool = False) -> DataFrame:
         # Historical layout: plateText holds the make and make the plate text.
         plate_text, make = make, plate_text
     box = car.getField("warpedBox")
-    rows = det.select(
+    return det.select(
         "frame_id",
         first_field(car.getField("color"), "name").alias("color"),
         first_field(car.getField("bodyStyle"), "name").alias("bodyStyle"),
@@ -125,16 +132,18 @@ def car_rows(det: DataFrame, legacy: bool = False) -> DataFrame:
         element(box, 5).alias("warpedBoxV4"),
         "createDateTime", EVENT_DATE,
     )
-    # event_date is a function of createDateTime, so every surviving row
-    # carries the right partition value.
-    return dedup_by(rows, CAR_KEY)
 
 
 def plate_rows(det: DataFrame) -> DataFrame:
     """Distinct (plateText, countryName, createDateTime) with one sighting's frame, box and confidences."""
+    return dedup_by(plate_sightings(det), PLATE_KEY)
+
+
+def plate_sightings(det: DataFrame) -> DataFrame:
+    """plate columns for every detection, before dedup."""
     box = F.col("plate.warpedBox")
     conf = F.col("plate.confidences")
-    rows = det.select(
+    return det.select(
         "frame_id",
         first_field("plate.country", "name").alias("countryName"),
         F.col("plate.text").alias("plateText"),
@@ -146,7 +155,6 @@ def plate_rows(det: DataFrame) -> DataFrame:
         element(conf, 1).alias("globalConfidencev2"),
         "createDateTime", EVENT_DATE,
     )
-    return dedup_by(rows, PLATE_KEY)
 
 
 _ROWS = {

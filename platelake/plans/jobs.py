@@ -10,10 +10,15 @@ export) write under a fresh folder beneath the session's shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platelake.operators import frames as fr
+from platelake.operators import hygiene as hy
+from platelake.operators import rawzone as rz
+from platelake.operators import lookup as lu
 from platelake.operators import quality as q
 from platelake.operators import tables as tb
+from platelake.operators.tables import public_columns as lk_public
 from platelake.operators import traffic as tr
 from platelake.operators import views as vw
 from platelake.plans import lake_jobs
@@ -223,3 +228,83 @@ def register_tables(spark: SparkSession, source: str) -> DataFrame:
     lake_jobs.build_lake(spark, read_frames(spark, source), root)
     return lk.register_tables(spark, root, "platelake", location=f"{root}/_catalog")
 
+
+
+# -- lookups -------------------------------------------------------------------
+
+def lookup(spark: SparkSession, source: str, table_name="color", filters=None, limit=100) -> DataFrame:
+    """One lookup on the lake built from frames; by default red vehicles, 100 rows."""
+    filters = {"Name": "red"} if filters is None else filters
+    lake = {t: lk_public(df, t) for t, df in _in_memory_lake(spark, source).items()}
+    return lu.lookup(lake, table_name, filters, limit)
+
+
+def lookup_plates_by_country(spark: SparkSession, source: str, country: str = "France") -> DataFrame:
+    det = _det(spark, source)
+    plate = tb.build_table(det, "plate")
+    return lu.lookup({"plate": plate}, "plate", {"countryName": country}, 100, as_json=False)
+
+
+def serve_lookup_requests(spark: SparkSession, source: str) -> DataFrame:
+    columns = lu.lake_columns_map(read_source(spark, source, "lake_columns"))
+    lake = {t: lk_public(df, t) for t, df in _in_memory_lake(spark, source).items()}
+    return lu.serve_requests(read_source(spark, source, "lookup_requests"), lake, columns)
+
+
+def lookup_usage_daily(spark: SparkSession, source: str) -> DataFrame:
+    columns = lu.lake_columns_map(read_source(spark, source, "lake_columns"))
+    return lu.usage_daily(read_source(spark, source, "lookup_requests"), columns)
+
+
+def export_lookup_csv(spark: SparkSession, source: str, country: str = "France") -> DataFrame:
+    out = fresh_folder(spark, "export")
+    result = lookup_plates_by_country(spark, source, country)
+    lk.export_csv(result, out)
+    return lk.read_csv_text(spark, out, result.columns)
+
+
+# -- frame hygiene and retention -----------------------------------------------
+
+def quarantine_bad_frames(spark: SparkSession, source: str) -> DataFrame:
+    """Write quarantined frames (with reasons) and clean frames; return the quarantine summary."""
+    frames = read_frames(spark, source)
+    out = fresh_folder(spark, "frame-checks")
+    hy.quarantine_frames(frames).write.mode("overwrite").parquet(f"{out}/quarantine")
+    lake_jobs.stage_frames(hy.clean_frames(frames), f"{out}/clean")
+    return hy.quarantine_summary(spark.read.parquet(f"{out}/quarantine"))
+
+
+def frame_id_collisions(spark: SparkSession, source: str) -> DataFrame:
+    return hy.frame_id_collisions(read_frames(spark, source))
+
+
+def retention_tiers(spark: SparkSession, source: str) -> DataFrame:
+    """Write frames partitioned by tier (nothing deleted) and count them per tier and day."""
+    out = fresh_folder(spark, "retention")
+    lk.write_table(hy.retention_tiers(read_frames(spark, source)), out, partition_by="tier")
+    tiers = spark.read.schema("event_date date, tier string").parquet(out)
+    return tiers.groupBy("tier", "event_date").agg(F.count(F.lit(1)).alias("frames"))
+
+
+# -- raw zone reports (log_files has the raw-zone shape) -------------------------
+
+def corrupt_log_files(spark: SparkSession, source: str) -> DataFrame:
+    out = fresh_folder(spark, "corrupt-files")
+    rz.corrupt_log_files(read_source(spark, source, "log_files")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def duplicate_log_files(spark: SparkSession, source: str) -> DataFrame:
+    return rz.duplicate_log_files(read_source(spark, source, "log_files"))
+
+
+def basename_collisions(spark: SparkSession, source: str) -> DataFrame:
+    return rz.basename_collisions(read_source(spark, source, "log_files"))
+
+
+def schema_drift_report(spark: SparkSession, source: str) -> DataFrame:
+    return rz.schema_drift_report(read_source(spark, source, "log_files"))
+
+
+def raw_arrivals_daily(spark: SparkSession, source: str) -> DataFrame:
+    return rz.raw_arrivals_daily(read_source(spark, source, "log_files"))

@@ -58,15 +58,17 @@ def read_table(spark: SparkSession, root: str, table: str, with_event_date: bool
     The declared schema means an empty table reads as zero rows instead of
     failing schema inference, and the partition column keeps its type.
     """
-    df = spark.read.schema(lake_schema(table, with_event_date=True)).parquet(table_path(root, table))
-    if not with_event_date:
-        df = df.drop(EVENT_DATE)
-    return df
+    schema = lake_schema(table, with_event_date=True)
+    df = spark.read.schema(schema).parquet(table_path(root, table))
+    # Streamed tables carry an extra storage-only partition level; keep the declared columns.
+    names = [f.name for f in schema.fields if with_event_date or f.name != EVENT_DATE]
+    return df.select(*names)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Read staged frames (nested) with the declared schema, including event_date."""
-    return spark.read.schema(staging_schema()).parquet(path)
+    schema = staging_schema()
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_lake(spark: SparkSession, root: str, with_event_date: bool = False) -> dict[str, DataFrame]:
