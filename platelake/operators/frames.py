@@ -88,3 +88,41 @@ def vehicle_sightings(frames: DataFrame) -> DataFrame:
         F.get(F.col("plate.confidences"), 0).alias("plate_confidence"),
         car.getField("confidence").alias("car_confidence"),
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Shared common table expressions: frames with their parsed event time (f) and
+# one row per detection (d). DuckDB lists are 1-based.
+
+EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match("timestamp",
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?)?')
+  THEN try_strptime(
+    substr("timestamp", 1, 10) || ' '
+    || CASE WHEN length("timestamp") > 10 THEN substr("timestamp", 12, 8) ELSE '00:00:00' END
+    || '.' || rpad(coalesce(regexp_extract("timestamp", '\.([0-9]{1,6})', 1), ''), 6, '0'),
+    '%Y-%m-%d %H:%M:%S.%f')
+  END"""
+
+FRAMES_CTE_SQL = f"""f AS (
+  SELECT frame_id, plates, "timestamp", {EVENT_TIME_SQL} AS ts FROM frames
+),
+d AS (
+  SELECT frame_id, "timestamp", ts, CAST(ts AS DATE) AS event_date,
+         unnest(plates) AS p, generate_subscripts(plates, 1) - 1 AS plate_idx
+  FROM f
+)"""
+
+FRAME_EVENT_TIMES_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id, "timestamp", ts AS createDateTime, CAST(ts AS DATE) AS event_date FROM f"""
+
+DETECTIONS_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id, CAST(plate_idx AS INTEGER) AS plate_idx, p.text AS text, ts AS createDateTime FROM d"""
+
+VEHICLE_SIGHTINGS_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id, CAST(plate_idx AS INTEGER) AS plate_idx, ts AS createDateTime, p.text AS plateText,
+       p.country[1].name AS countryName, p.country[1].code AS countryCode,
+       p.car.color[1].name AS color, p.car.bodyStyle[1].name AS bodyStyle,
+       p.car.makeModelYear[1].make AS make, p.car.makeModelYear[1].model AS model,
+       p.car.makeModelYear[1].year AS year, p.confidences[1] AS plate_confidence,
+       p.car.confidence AS car_confidence
+FROM d"""

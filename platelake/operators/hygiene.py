@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelake.functions import list_size, parse_event_time, utc_date
+from platelake.operators.frames import FRAMES_CTE_SQL
 from platelake.schema import EVENT_DATE, FRAME_SCHEMA
 
 FRAME_COLUMNS = [f.name for f in FRAME_SCHEMA.fields]
@@ -90,3 +91,28 @@ def retention_tiers(frames: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         .otherwise(F.lit("expired"))
     )
     return frames.select(*FRAME_COLUMNS, utc_date(ts).alias(EVENT_DATE), tier.alias("tier"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+QUARANTINE_BAD_FRAMES_SQL = f"""WITH {FRAMES_CTE_SQL},
+n AS (SELECT *, row_number() OVER (PARTITION BY frame_id, plates, "timestamp") AS copy FROM f),
+r AS (SELECT frame_id, "timestamp", CAST(len(plates) AS INTEGER) AS plate_count,
+             list_sort(list_filter([
+               CASE WHEN frame_id IS NULL THEN 'frame_id_null' END,
+               CASE WHEN plates IS NULL OR len(plates) = 0 THEN 'no_plates' END,
+               CASE WHEN copy > 1 THEN 'repeat' END,
+               CASE WHEN ts IS NULL THEN 'time_unparsed' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM n)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+FRAME_ID_COLLISIONS_SQL = """SELECT frame_id, count(*) AS rows,
+       count(DISTINCT struct_pack(plates := plates, ts := "timestamp")) AS distinct_rows
+FROM frames WHERE frame_id IS NOT NULL GROUP BY frame_id
+HAVING count(DISTINCT struct_pack(plates := plates, ts := "timestamp")) >= 2"""
+
+RETENTION_TIERS_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT CASE WHEN ts IS NULL OR ts >= TIMESTAMP '2025-02-20 00:00:00' THEN 'hot'
+            WHEN ts >= TIMESTAMP '2024-03-20 00:00:00' THEN 'archive' ELSE 'expired' END AS tier,
+       CAST(ts AS DATE) AS event_date, count(*) AS frames
+FROM f GROUP BY 1, 2"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions import utc_date
+from platelake.operators.traffic import CAR_KEYS_CTE_SQL
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES
 
 
@@ -194,3 +195,56 @@ def validate_lake(spark: SparkSession, tables: dict[str, DataFrame], expected: D
     )
     return schema_rows.unionByName(count_rows).unionByName(integrity)
 
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+_LAKE_CTE_SQL = f"""{CAR_KEYS_CTE_SQL},
+bs AS (SELECT p.car.bodyStyle[1].name AS Name, ts AS createDateTime, event_date FROM d)"""
+
+INTEGRITY_REPORT_SQL = f"""WITH {_LAKE_CTE_SQL},
+o AS (SELECT count(*) AS orphans FROM car
+      WHERE NOT EXISTS (SELECT 1 FROM bs WHERE bs.Name = car.bodyStyle AND bs.createDateTime = car.createDateTime))
+SELECT orphans, orphans = 0 AS passed FROM o"""
+
+INTEGRITY_REPORT_NULL_SAFE_SQL = f"""WITH {_LAKE_CTE_SQL},
+o AS (SELECT count(*) AS orphans FROM car
+      WHERE NOT EXISTS (SELECT 1 FROM bs WHERE bs.Name IS NOT DISTINCT FROM car.bodyStyle
+                        AND bs.createDateTime IS NOT DISTINCT FROM car.createDateTime))
+SELECT orphans, orphans = 0 AS passed FROM o"""
+
+ORPHAN_CARS_SQL = f"""WITH {_LAKE_CTE_SQL}
+SELECT plateText, color, bodyStyle, make, createDateTime FROM car
+WHERE NOT EXISTS (SELECT 1 FROM bs WHERE bs.Name = car.bodyStyle AND bs.createDateTime = car.createDateTime)"""
+
+DAILY_QUALITY_REPORT_SQL = f"""WITH {_LAKE_CTE_SQL},
+u AS (
+  SELECT event_date, 1 AS det, 0 AS car_rows, 0 AS plate_rows, 0 AS orphans,
+         CASE WHEN Name IS NULL THEN 1 ELSE 0 END AS null_body_style FROM bs
+  UNION ALL SELECT event_date, 0, 1, 0,
+         CASE WHEN EXISTS (SELECT 1 FROM bs WHERE bs.Name = car.bodyStyle
+                           AND bs.createDateTime = car.createDateTime) THEN 0 ELSE 1 END, 0 FROM car
+  UNION ALL SELECT event_date, 0, 0, 1, 0, 0 FROM plate
+)
+SELECT event_date, CAST(sum(det) AS BIGINT) AS detections, CAST(sum(car_rows) AS BIGINT) AS car_rows,
+       CAST(sum(plate_rows) AS BIGINT) AS plate_rows, CAST(sum(orphans) AS BIGINT) AS orphans,
+       CAST(sum(null_body_style) AS BIGINT) AS null_body_style
+FROM u GROUP BY event_date"""
+
+LAKE_COUNTS_SQL = f"""WITH {_LAKE_CTE_SQL},
+n AS (SELECT count(*) AS c FROM d)
+SELECT 'bodyStyle' AS table_name, c AS rows FROM n
+UNION ALL SELECT 'color', c FROM n
+UNION ALL SELECT 'makeModelYear', c FROM n
+UNION ALL SELECT 'car', (SELECT count(*) FROM car)
+UNION ALL SELECT 'country', c FROM n
+UNION ALL SELECT 'plate', (SELECT count(*) FROM plate)"""
+
+ROW_COUNT_REPORT_SQL = f"""WITH counts AS ({LAKE_COUNTS_SQL})
+SELECT table_name, rows, rows = 0 AS empty FROM counts"""
+
+VALIDATE_LAKE_SQL = f"""WITH counts AS ({LAKE_COUNTS_SQL}),
+integrity AS ({INTEGRITY_REPORT_SQL})
+SELECT 'schema' AS "check", table_name, CAST(0 AS BIGINT) AS value, true AS passed FROM counts
+UNION ALL SELECT 'rows', table_name, rows, rows > 0 FROM counts
+UNION ALL SELECT 'integrity', 'car', orphans, passed FROM integrity"""

@@ -106,3 +106,21 @@ def raw_arrivals_daily(logs: DataFrame) -> DataFrame:
         F.sum("length").cast("bigint").alias("bytes"),
         F.count(F.when(late, 1)).alias("late_files"),
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+DUPLICATE_LOG_FILES_SQL = """WITH files AS (
+  SELECT path, modified_at, content FROM log_files WHERE content IS NOT NULL AND octet_length(content) > 0
+),
+ranked AS (
+  SELECT path, modified_at,
+         first_value(path) OVER (PARTITION BY content ORDER BY modified_at, path) AS original_path
+  FROM files
+)
+SELECT path, original_path, modified_at FROM ranked WHERE path <> original_path"""
+
+BASENAME_COLLISIONS_SQL = """WITH k AS (
+  SELECT 'recognizer_logs/' || regexp_extract(path, '[^/]*$') AS key, path FROM log_files
+)
+SELECT key, count(*) AS files, list_sort(list(path)) AS paths FROM k GROUP BY key HAVING count(*) >= 2"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platelake.functions import first_field, utc_hour
-from platelake.operators.frames import explode_detections, with_event_time
+from platelake.operators.frames import FRAMES_CTE_SQL, explode_detections, with_event_time
 from platelake.schema import EVENT_DATE
 
 
@@ -169,3 +169,72 @@ def heavy_hitter_plates(frames: DataFrame, share: float = 0.01) -> DataFrame:
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("plateText").agg(F.count(F.lit(1)).alias("detections"))
     return counts.where(F.col("detections") >= F.lit(share) * total)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+CAR_KEYS_CTE_SQL = f"""{FRAMES_CTE_SQL},
+car AS (
+  SELECT DISTINCT p.text AS plateText, p.car.color[1].name AS color, p.car.bodyStyle[1].name AS bodyStyle,
+         p.car.makeModelYear[1].make AS make, ts AS createDateTime, event_date
+  FROM d
+),
+plate AS (
+  SELECT DISTINCT p.text AS plateText, p.country[1].name AS countryName, ts AS createDateTime, event_date
+  FROM d
+)"""
+
+DAILY_TRAFFIC_SQL = f"""WITH {FRAMES_CTE_SQL},
+fr AS (SELECT CAST(ts AS DATE) AS event_date, count(*) AS frames,
+              sum(CASE WHEN plates IS NULL THEN 0 ELSE len(plates) END) AS detections
+       FROM f GROUP BY 1),
+pl AS (SELECT event_date, count(DISTINCT CASE WHEN length(p.text) > 0 THEN p.text END) AS distinct_plates
+       FROM d GROUP BY 1)
+SELECT fr.event_date, fr.frames, CAST(fr.detections AS BIGINT) AS detections,
+       coalesce(pl.distinct_plates, 0) AS distinct_plates
+FROM fr LEFT JOIN pl ON fr.event_date IS NOT DISTINCT FROM pl.event_date"""
+
+HOURLY_TRAFFIC_SQL = f"""WITH {FRAMES_CTE_SQL},
+h AS (SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS detections FROM d WHERE ts IS NOT NULL GROUP BY 1)
+SELECT CAST(r.hour AS INTEGER) AS hour, coalesce(h.detections, 0) AS detections
+FROM (SELECT range AS hour FROM range(24)) r LEFT JOIN h ON r.hour = h.hour"""
+
+PLATE_SIGHTING_HISTORY_SQL = f"""WITH {CAR_KEYS_CTE_SQL}
+SELECT plateText, countryName, count(*) AS sightings, count(DISTINCT event_date) AS days,
+       min(createDateTime) AS first_seen, max(createDateTime) AS last_seen
+FROM plate WHERE length(plateText) > 0 AND createDateTime IS NOT NULL
+GROUP BY plateText, countryName"""
+
+TOP_PLATES_SQL = f"""WITH {FRAMES_CTE_SQL},
+c AS (SELECT p.text AS plateText, count(DISTINCT ts) AS sightings FROM d
+      WHERE length(p.text) > 0 AND ts IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY sightings DESC, plateText COLLATE "C" ASC) AS INTEGER) AS rank,
+       plateText, sightings
+FROM c ORDER BY sightings DESC, plateText COLLATE "C" ASC LIMIT 20"""
+
+VEHICLE_MIX_BY_DAY_SQL = f"""WITH {CAR_KEYS_CTE_SQL}
+SELECT event_date, bodyStyle, color, count(*) AS vehicles FROM car
+WHERE createDateTime IS NOT NULL GROUP BY event_date, bodyStyle, color"""
+
+COUNTRY_MIX_BY_DAY_SQL = f"""WITH {FRAMES_CTE_SQL},
+c AS (SELECT event_date, p.country[1].name AS countryName, count(*) AS detections FROM d
+      WHERE ts IS NOT NULL GROUP BY 1, 2)
+SELECT event_date, countryName, detections,
+       detections / sum(detections) OVER (PARTITION BY event_date) AS share
+FROM c"""
+
+PLATES_WITH_CONFLICTING_MAKES_SQL = f"""WITH {FRAMES_CTE_SQL},
+r AS (SELECT p.text AS plateText, p.car.makeModelYear[1].make AS make FROM d
+      WHERE length(p.text) > 0 AND p.car.makeModelYear[1].make IS NOT NULL)
+SELECT plateText, list_sort(list_distinct(list(make))) AS makes, count(*) AS detections
+FROM r GROUP BY plateText HAVING count(DISTINCT make) >= 2"""
+
+MAKE_MODEL_COUNTS_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT p.car.makeModelYear[1].make AS make, p.car.makeModelYear[1].model AS model, count(*) AS detections,
+       count(DISTINCT CASE WHEN length(p.text) > 0 THEN p.text END) AS distinct_plates
+FROM d WHERE p.car.makeModelYear[1].make IS NOT NULL GROUP BY 1, 2"""
+
+HEAVY_HITTER_PLATES_SQL = f"""WITH {FRAMES_CTE_SQL},
+r AS (SELECT p.text AS plateText FROM d WHERE length(p.text) > 0)
+SELECT plateText, count(*) AS detections FROM r GROUP BY plateText
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM r)"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelake.functions import element, first_field
+from platelake.operators.frames import FRAMES_CTE_SQL
 
 VIEW_NAMES = (
     "body_style_view", "color_view", "make_model_year_view", "car_box_view",
@@ -121,3 +122,39 @@ VIEWS = {
     "plate_box_view": plate_box_view,
     "plate_confidence_view": plate_confidence_view,
 }
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+BODY_STYLE_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id AS frameID, p.car.bodyStyle[1].name AS bodyStyleName,
+       p.car.bodyStyle[1].confidence AS bodyStyleConfidence, "timestamp" AS createDate FROM d"""
+
+COLOR_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id AS frameID, p.car.color[1].name AS colorName,
+       p.car.color[1].confidence AS colorConfidence, "timestamp" AS createDate FROM d"""
+
+MAKE_MODEL_YEAR_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id AS frameID, p.car.makeModelYear[1].model AS model,
+       p.car.makeModelYear[1].confidence AS makeModelConfidence, p.car.makeModelYear[1].make AS make,
+       p.car.makeModelYear[1].year AS year, "timestamp" AS createDate FROM d"""
+
+CAR_BOX_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id AS frameID, p.car.warpedBox[1] AS warpedBoxV1, p.car.warpedBox[2] AS warpedBoxV2,
+       p.car.warpedBox[5] AS warpedBoxV3, p.car.warpedBox[6] AS warpedBoxV4, "timestamp" AS createDate FROM d"""
+
+CAR_CONFIDENCE_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id, p.car.confidence AS globalConfidence, "timestamp" AS createDate FROM d"""
+
+COUNTRY_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id AS frameID, p.country[1].name AS country, p.country[1].state AS countryState,
+       p.country[1].code AS countryCode, p.country[1].confidence AS countryConfidence,
+       "timestamp" AS createDate FROM d"""
+
+PLATE_BOX_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id AS frameID, p.text AS plateText, p.warpedBox[1] AS warpedBoxV0, p.warpedBox[2] AS warpedBoxV1,
+       p.warpedBox[5] AS warpedBoxV4, p.warpedBox[6] AS warpedBoxV5, "timestamp" AS createDate FROM d"""
+
+PLATE_CONFIDENCE_VIEW_SQL = f"""WITH {FRAMES_CTE_SQL}
+SELECT frame_id, p.text AS plateText, p.confidences[2] AS plateConfidenceV1,
+       p.confidences[3] AS plateConfidenceV2, "timestamp" AS createDate FROM d"""

@@ -51,14 +51,23 @@ def staged_summary(staged: DataFrame) -> DataFrame:
     )
 
 
-def prototype_views(spark: SparkSession, root: str) -> DataFrame:
-    """Read raw log files, explode them once and report the size of each prototype view."""
+def prototype_views(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """Read raw log files, explode them once and write the eight prototype views under ``dest``.
+
+    Returns each view's row count as read back.
+    """
     frames = lg.read_logs(spark, root).where(~F.col("corrupt"))
     det = explode_detections(frames.select(*[f.name for f in FRAME_SCHEMA.fields]))
     det = det.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, view in VIEWS.items():
+            view(det).write.mode("overwrite").parquet(f"{dest}/{name}")
+    finally:
+        det.unpersist()
     parts = [
-        view(det).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
-        for name, view in VIEWS.items()
+        spark.read.parquet(f"{dest}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("view_name"), "rows")
+        for name in VIEWS
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When that is unset, a folder inside the session's warehouse directory,
+    the other shared location every session names, is used instead.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_platelake_work"
     return root.rstrip("/")
 
 
