@@ -1,4 +1,4 @@
-"""Compare a query's DataFrame with DuckDB reference SQL over the same tables."""
+"""Compare a DataFrame with DuckDB reference SQL over the same source tables, as multisets."""
 
 from __future__ import annotations
 
