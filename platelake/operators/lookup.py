@@ -265,14 +265,24 @@ def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
                  columns: Mapping[str, list[tuple[str, str]]] | None = None) -> DataFrame:
     """(request_id, matches) for accepted requests against the lake tables.
 
-    The distinct filter shapes (sets of filtered columns) per table are
-    collected - a handful of column-name sets, not data - to declare the
-    grouping sets of a single aggregate per table.
+    The distinct filter shapes (which columns a request filters on) are
+    collected in one small job - a handful of column-name sets, not data -
+    to declare the grouping sets of a single aggregate per table.
     """
     columns = columns or LAKE_COLUMNS
+    shape_rows = accepted.select(
+        "table_name", F.array_sort(F.array_distinct(F.transform(F.map_keys("filters"), F.lower))).alias("keys")
+    ).distinct().collect()
+    shapes_by_table: dict[str, set[int]] = {}
+    for row in shape_rows:
+        names = [c.lower() for c, _ in columns[row["table_name"]]]
+        n = len(names)
+        gid = sum(1 << (n - 1 - i) for i, c in enumerate(names) if c not in set(row["keys"]))
+        shapes_by_table.setdefault(row["table_name"], set()).add(gid)
     parts = []
-    for table in LOOKUP_TABLES:
+    for table, shapes in shapes_by_table.items():
         cols = columns[table]
+        n = len(cols)
         reqs = accepted.where(F.col("table_name") == table)
         typed, flags, present = [], [], []
         for name, kind in cols:
@@ -280,23 +290,16 @@ def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
             typed.append(value.alias(f"v{len(typed)}"))
             flags.append(impossible)
             present.append(F.exists(F.map_keys("filters"), _key_is(name)))
-        n = len(cols)
         gid = sum((F.when(p, 0).otherwise(1) * (1 << (n - 1 - i)) for i, p in enumerate(present)), F.lit(0))
         impossible_any = F.lit(False)
         for f in flags:
             impossible_any = impossible_any | F.coalesce(f, F.lit(False))
         shaped = reqs.select("request_id", gid.cast("bigint").alias("gid"), impossible_any.alias("impossible"), *typed)
-        shapes = [r[0] for r in shaped.select("gid").distinct().collect()]
-        if not shapes:
-            continue
         names = [c for c, _ in cols]
-        sets = []
-        for g in shapes:
-            sets.append([names[i] for i in range(n) if not (g >> (n - 1 - i)) & 1])
+        sets = [[F.col(f"v{i}") for i in range(n) if not (g >> (n - 1 - i)) & 1] for g in sorted(shapes)]
         counted = (
             tables[table].select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(names)])
-            .groupingSets([[F.col(f"v{names.index(c)}") for c in s] for s in sets],
-                          *[F.col(f"v{i}") for i in range(n)])
+            .groupingSets(sets, *[F.col(f"v{i}") for i in range(n)])
             .agg(F.grouping_id().cast("bigint").alias("gid"), F.count(F.lit(1)).alias("matches"))
         )
         cond = F.col("q.gid") == F.col("c.gid")

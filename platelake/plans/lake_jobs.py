@@ -7,6 +7,8 @@ projections of it; car and plate each add one shuffle for their dedup.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +36,32 @@ def _lake_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def write_tables_concurrently(writes: dict[str, callable]) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets the scheduler
+    fill idle task slots of one write (a small day, a short dedup stage)
+    with tasks of another instead of running six jobs back to back.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(fn) for fn in writes.values()]:
+            future.result()
+
+
 def build_lake(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
     """Write the six lake tables under ``root`` (replacing earlier contents).
 
-    Returns each table's row count as read back from storage.
+    Staging is read once: the exploded detections are persisted and every
+    table write reads that copy. Returns each table's row count as read back
+    from storage.
     """
     det = explode_detections(staging).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for table in LAKE_TABLES:
-            write_table(lake_table(det, table), table_path(root, table))
+        det.count()
+        write_tables_concurrently({
+            table: (lambda t=table: write_table(lake_table(det, t), table_path(root, t)))
+            for table in LAKE_TABLES
+        })
     finally:
         det.unpersist()
     return _lake_counts(spark, root)
@@ -81,10 +100,16 @@ def refresh_lake_days(spark: SparkSession, staging_path: str, new_frames: DataFr
             cond = cond | F.col(EVENT_DATE).isNull()
         det = explode_detections(staged.where(cond)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            det.count()
+            bases = {}
             for table in LAKE_TABLES:
                 current = _max_id(spark, root, table)
-                base = 0 if current is None else current + 1
-                write_table(lake_table(det, table, id_base=base), table_path(root, table), dynamic=True)
+                bases[table] = 0 if current is None else current + 1
+            write_tables_concurrently({
+                table: (lambda t=table: write_table(
+                    lake_table(det, t, id_base=bases[t]), table_path(root, t), dynamic=True))
+                for table in LAKE_TABLES
+            })
         finally:
             det.unpersist()
     parts = [
