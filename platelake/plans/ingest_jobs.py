@@ -56,7 +56,7 @@ def prototype_views(spark: SparkSession, root: str, dest: str) -> DataFrame:
 
     Returns each view's row count as read back.
     """
-    frames = lg.read_logs(spark, root).where(~F.col("corrupt"))
+    frames = lg.read_logs(spark, root, drop_malformed=True)
     det = explode_detections(frames.select(*[f.name for f in FRAME_SCHEMA.fields]))
     det = det.persist(StorageLevel.MEMORY_AND_DISK)
     try:
