@@ -22,22 +22,30 @@ from platelake.operators.tables import public_columns as lk_public
 from platelake.operators import traffic as tr
 from platelake.operators import views as vw
 from platelake.plans import lake_jobs
-from platelake.schema import FRAME_SCHEMA, LAKE_TABLES
+from platelake.schema import LAKE_TABLES, frame_schema_for
 from platelake.session import fresh_folder
 from platelake.sources import lake as lk
 
 
-def read_frames(spark: SparkSession, source: str) -> DataFrame:
-    """Staged frames with the declared nested schema."""
-    return spark.read.schema(FRAME_SCHEMA).parquet(f"{source.rstrip('/')}/frames.parquet")
+def read_frames(spark: SparkSession, source: str, plate_fields: list[str] | None = None) -> DataFrame:
+    """Staged frames with the declared nested schema, narrowed to ``plate_fields`` when given."""
+    return spark.read.schema(frame_schema_for(plate_fields)).parquet(f"{source.rstrip('/')}/frames.parquet")
 
 
 def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def _det(spark, source):
-    return fr.explode_detections(read_frames(spark, source))
+def _det(spark, source, *plate_fields):
+    return fr.explode_detections(read_frames(spark, source, list(plate_fields) or None))
+
+
+# Plate sub-fields each job reads; narrowing the read schema keeps Parquet
+# from decoding the whole nested plates struct for a job that needs one leaf.
+CAR_FIELDS = ["text", "car.color", "car.bodyStyle", "car.makeModelYear", "car.warpedBox"]
+PLATE_FIELDS = ["text", "country", "warpedBox", "confidences"]
+SIGHTING_FIELDS = ["text", "country", "confidences", "car.color", "car.bodyStyle", "car.makeModelYear",
+                   "car.confidence"]
 
 
 # -- frames and detections ---------------------------------------------------
@@ -47,129 +55,129 @@ def frame_event_times(spark: SparkSession, source: str) -> DataFrame:
 
 
 def detections(spark: SparkSession, source: str) -> DataFrame:
-    return fr.detections(read_frames(spark, source))
+    return fr.detections(read_frames(spark, source, ["text"]))
 
 
 def vehicle_sightings(spark: SparkSession, source: str) -> DataFrame:
-    return fr.vehicle_sightings(read_frames(spark, source))
+    return fr.vehicle_sightings(read_frames(spark, source, SIGHTING_FIELDS))
 
 
 # -- lake tables ---------------------------------------------------------------
 
 def body_style_table(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "bodyStyle")
+    return tb.build_table(_det(spark, source, "car.bodyStyle"), "bodyStyle")
 
 
 def color_table(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "color")
+    return tb.build_table(_det(spark, source, "car.color"), "color")
 
 
 def make_model_year_table(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "makeModelYear")
+    return tb.build_table(_det(spark, source, "car.makeModelYear"), "makeModelYear")
 
 
 def country_table(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "country")
+    return tb.build_table(_det(spark, source, "country"), "country")
 
 
 def car_table(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "car")
+    return tb.build_table(_det(spark, source, *CAR_FIELDS), "car")
 
 
 def plate_table(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "plate")
+    return tb.build_table(_det(spark, source, *PLATE_FIELDS), "plate")
 
 
 def make_model_year_legacy(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "makeModelYear", legacy=True)
+    return tb.build_table(_det(spark, source, "car.makeModelYear"), "makeModelYear", legacy=True)
 
 
 def car_table_legacy(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "car", legacy=True)
+    return tb.build_table(_det(spark, source, *CAR_FIELDS), "car", legacy=True)
 
 
 def plate_table_legacy(spark: SparkSession, source: str) -> DataFrame:
-    return tb.build_table(_det(spark, source), "plate", legacy=True)
+    return tb.build_table(_det(spark, source, *PLATE_FIELDS), "plate", legacy=True)
 
 
 # -- prototype views -----------------------------------------------------------
 
 def body_style_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.body_style_view(_det(spark, source))
+    return vw.body_style_view(_det(spark, source, "car.bodyStyle"))
 
 
 def color_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.color_view(_det(spark, source))
+    return vw.color_view(_det(spark, source, "car.color"))
 
 
 def make_model_year_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.make_model_year_view(_det(spark, source))
+    return vw.make_model_year_view(_det(spark, source, "car.makeModelYear"))
 
 
 def car_box_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.car_box_view(_det(spark, source))
+    return vw.car_box_view(_det(spark, source, "car.warpedBox"))
 
 
 def car_confidence_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.car_confidence_view(_det(spark, source))
+    return vw.car_confidence_view(_det(spark, source, "car.confidence"))
 
 
 def country_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.country_view(_det(spark, source))
+    return vw.country_view(_det(spark, source, "country"))
 
 
 def plate_box_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.plate_box_view(_det(spark, source))
+    return vw.plate_box_view(_det(spark, source, "text", "warpedBox"))
 
 
 def plate_confidence_view(spark: SparkSession, source: str) -> DataFrame:
-    return vw.plate_confidence_view(_det(spark, source))
+    return vw.plate_confidence_view(_det(spark, source, "text", "confidences"))
 
 
 # -- dashboards ----------------------------------------------------------------
 
 def daily_traffic(spark: SparkSession, source: str) -> DataFrame:
-    return tr.daily_traffic(read_frames(spark, source))
+    return tr.daily_traffic(read_frames(spark, source, ["text"]))
 
 
 def hourly_traffic(spark: SparkSession, source: str) -> DataFrame:
-    return tr.hourly_traffic(spark, read_frames(spark, source))
+    return tr.hourly_traffic(spark, read_frames(spark, source, []))
 
 
 def plate_sighting_history(spark: SparkSession, source: str) -> DataFrame:
-    return tr.plate_sighting_history(tb.lake_table(_det(spark, source), "plate"))
+    return tr.plate_sighting_history(tb.plate_rows(_det(spark, source, *PLATE_FIELDS)))
 
 
 def top_plates(spark: SparkSession, source: str) -> DataFrame:
-    return tr.top_plates(read_frames(spark, source))
+    return tr.top_plates(read_frames(spark, source, ["text"]))
 
 
 def vehicle_mix_by_day(spark: SparkSession, source: str) -> DataFrame:
-    return tr.vehicle_mix_by_day(tb.car_rows(_det(spark, source)))
+    return tr.vehicle_mix_by_day(tb.car_rows(_det(spark, source, *CAR_FIELDS)))
 
 
 def country_mix_by_day(spark: SparkSession, source: str) -> DataFrame:
-    return tr.country_mix_by_day(read_frames(spark, source))
+    return tr.country_mix_by_day(read_frames(spark, source, ["country"]))
 
 
 def plates_with_conflicting_makes(spark: SparkSession, source: str) -> DataFrame:
-    return tr.plates_with_conflicting_makes(read_frames(spark, source))
+    return tr.plates_with_conflicting_makes(read_frames(spark, source, ["text", "car.makeModelYear"]))
 
 
 def make_model_counts(spark: SparkSession, source: str) -> DataFrame:
-    return tr.make_model_counts(read_frames(spark, source))
+    return tr.make_model_counts(read_frames(spark, source, ["text", "car.makeModelYear"]))
 
 
 def distinct_plates_approx(spark: SparkSession, source: str) -> DataFrame:
-    return tr.distinct_plates_approx(read_frames(spark, source))
+    return tr.distinct_plates_approx(read_frames(spark, source, ["text"]))
 
 
 def confidence_percentiles_approx(spark: SparkSession, source: str) -> DataFrame:
-    return tr.confidence_percentiles_approx(read_frames(spark, source))
+    return tr.confidence_percentiles_approx(read_frames(spark, source, ["country", "confidences"]))
 
 
 def heavy_hitter_plates_approx(spark: SparkSession, source: str) -> DataFrame:
-    return tr.heavy_hitter_plates(read_frames(spark, source))
+    return tr.heavy_hitter_plates(read_frames(spark, source, ["text"]))
 
 
 # -- the lake and its checks ---------------------------------------------------
@@ -204,23 +212,31 @@ def validate_lake(spark: SparkSession, source: str) -> DataFrame:
     return q.validate_lake(spark, built_lake(spark, source), read_source(spark, source, "lake_columns"))
 
 
+def _car_and_body_style(spark: SparkSession, source: str):
+    det = _det(spark, source, *CAR_FIELDS)
+    return tb.car_rows(det), tb.body_style_rows(det)
+
+
 def integrity_report(spark: SparkSession, source: str) -> DataFrame:
-    lake = _in_memory_lake(spark, source)
-    return q.integrity_report(lake["car"], lake["bodyStyle"])
+    car, body_style = _car_and_body_style(spark, source)
+    return q.integrity_report(car, body_style)
 
 
 def integrity_report_null_safe(spark: SparkSession, source: str) -> DataFrame:
-    lake = _in_memory_lake(spark, source)
-    return q.integrity_report(lake["car"], lake["bodyStyle"], null_safe=True)
+    car, body_style = _car_and_body_style(spark, source)
+    return q.integrity_report(car, body_style, null_safe=True)
 
 
 def orphan_cars(spark: SparkSession, source: str) -> DataFrame:
-    lake = _in_memory_lake(spark, source)
-    return q.orphan_cars(lake["car"], lake["bodyStyle"])
+    car, body_style = _car_and_body_style(spark, source)
+    return q.orphan_cars(car, body_style)
 
 
 def daily_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    return q.daily_quality_report(_in_memory_lake(spark, source))
+    det = _det(spark, source, *CAR_FIELDS, "country", "warpedBox", "confidences")
+    return q.daily_quality_report({
+        "bodyStyle": tb.body_style_rows(det), "car": tb.car_rows(det), "plate": tb.plate_rows(det),
+    })
 
 
 def register_tables(spark: SparkSession, source: str) -> DataFrame:
@@ -240,9 +256,16 @@ def lookup(spark: SparkSession, source: str, table_name="color", filters=None, l
 
 
 def lookup_plates_by_country(spark: SparkSession, source: str, country: str = "France") -> DataFrame:
-    det = _det(spark, source)
-    plate = tb.build_table(det, "plate")
-    return lu.lookup({"plate": plate}, "plate", {"countryName": country}, 100, as_json=False)
+    """Plate rows seen with ``country``, at most 100.
+
+    The filter is applied to the deduplicated rows before ids are assigned,
+    so it runs below the dedup aggregate (ids are generated, which would
+    otherwise keep the filter above it).
+    """
+    _, terms, n = lu.validate_request("plate", {"countryName": country}, 100)
+    rows = lu.filter_equals(tb.plate_rows(_det(spark, source, *PLATE_FIELDS)), terms)
+    plate = tb.public_columns(tb.with_surrogate_id(rows, "plate_id"), "plate")
+    return lu.limit_rows(plate, n)
 
 
 def serve_lookup_requests(spark: SparkSession, source: str) -> DataFrame:

@@ -112,3 +112,37 @@ def lake_schema(table: str, with_event_date: bool = False) -> T.StructType:
 def staging_schema() -> T.StructType:
     """Staging Parquet: the nested frame plus its storage-only event date."""
     return T.StructType(FRAME_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType())])
+
+
+def _narrow(struct: T.StructType, paths: list[list[str]]) -> T.StructType:
+    fields = []
+    for f in struct.fields:
+        wanted = [p[1:] for p in paths if p[0] == f.name]
+        if not wanted:
+            continue
+        if any(not rest for rest in wanted):
+            fields.append(f)
+            continue
+        dtype = f.dataType
+        if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            fields.append(T.StructField(f.name, T.ArrayType(_narrow(dtype.elementType, wanted)), f.nullable))
+        elif isinstance(dtype, T.StructType):
+            fields.append(T.StructField(f.name, _narrow(dtype, wanted), f.nullable))
+        else:
+            fields.append(f)
+    return T.StructType(fields)
+
+
+def frame_schema_for(plate_fields: list[str] | None = None) -> T.StructType:
+    """The frame schema keeping only the given plate sub-fields (dotted, e.g. ``car.bodyStyle``).
+
+    Reading with a narrowed schema makes Parquet read only those nested
+    leaves; Spark does not prune nested fields through ``posexplode`` on its
+    own. ``None`` keeps everything.
+    """
+    if plate_fields is None:
+        return FRAME_SCHEMA
+    paths = [["frame_id"], ["timestamp"]] + [["plates"] + p.split(".") for p in plate_fields]
+    if not plate_fields:
+        paths.append(["plates", "text"])
+    return _narrow(FRAME_SCHEMA, paths)
