@@ -19,10 +19,10 @@ Rules (first failure wins in bulk replay):
 
 Bulk replay (:func:`serve_requests`) runs entirely in Spark: bodies are
 parsed to VARIANT, typed with ``schema_of_variant`` and checked with
-higher-order functions row by row, with no shuffle. Match counts use one
-``GROUPING SETS`` aggregate per table - a single scan computing every
-distinct filter shape at once - joined to the requests on the shape id and
-the filter values.
+higher-order functions row by row, with no shuffle. Match counts take one
+scan per table: each row is expanded per filter shape inside the scan's
+pipeline and semi-joined with the requested values, so only matching rows
+are aggregated.
 """
 
 from __future__ import annotations
@@ -261,50 +261,69 @@ def _key_is(name: str):
     return lambda k: F.lower(k) == name.lower()
 
 
+# Above this many accepted requests per table the requested values are joined
+# by shuffle instead of being broadcast to every task.
+BROADCAST_REQUESTS = 100_000
+
+
 def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
                  columns: Mapping[str, list[tuple[str, str]]] | None = None) -> DataFrame:
     """(request_id, matches) for accepted requests against the lake tables.
 
-    The distinct filter shapes (which columns a request filters on) are
-    collected in one small job - a handful of column-name sets, not data -
-    to declare the grouping sets of a single aggregate per table.
+    Per table, each row is expanded once per distinct filter shape (the set
+    of columns a request filters on) inside the scan's pipeline, then
+    semi-joined with the distinct requested value tuples. Only matching rows
+    reach the aggregate, so the shuffle is proportional to the matches, not
+    to the table times the shapes. The shapes and request counts are
+    collected in one small job (a few column-name sets); the requested
+    values are broadcast only when that count bounds their size.
     """
     columns = columns or LAKE_COLUMNS
-    shape_rows = accepted.select(
-        "table_name", F.array_sort(F.array_distinct(F.transform(F.map_keys("filters"), F.lower))).alias("keys")
-    ).distinct().collect()
+    shape_rows = accepted.groupBy(
+        "table_name",
+        F.array_sort(F.array_distinct(F.transform(F.map_keys("filters"), F.lower))).alias("keys"),
+    ).agg(F.count(F.lit(1)).alias("requests")).collect()
     shapes_by_table: dict[str, set[int]] = {}
+    requests_by_table: dict[str, int] = {}
     for row in shape_rows:
         names = [c.lower() for c, _ in columns[row["table_name"]]]
-        n = len(names)
-        gid = sum(1 << (n - 1 - i) for i, c in enumerate(names) if c not in set(row["keys"]))
+        keys = set(row["keys"])
+        gid = sum(1 << i for i, c in enumerate(names) if c in keys)
         shapes_by_table.setdefault(row["table_name"], set()).add(gid)
+        requests_by_table[row["table_name"]] = requests_by_table.get(row["table_name"], 0) + row["requests"]
     parts = []
     for table, shapes in shapes_by_table.items():
         cols = columns[table]
         n = len(cols)
         reqs = accepted.where(F.col("table_name") == table)
         typed, flags, present = [], [], []
-        for name, kind in cols:
+        for i, (name, kind) in enumerate(cols):
             value, impossible = _typed_filter(F.col("filters"), name, kind)
-            typed.append(value.alias(f"v{len(typed)}"))
+            typed.append(value.alias(f"v{i}"))
             flags.append(impossible)
             present.append(F.exists(F.map_keys("filters"), _key_is(name)))
-        gid = sum((F.when(p, 0).otherwise(1) * (1 << (n - 1 - i)) for i, p in enumerate(present)), F.lit(0))
+        gid = sum((F.when(p, 1 << i).otherwise(0) for i, p in enumerate(present)), F.lit(0))
         impossible_any = F.lit(False)
         for f in flags:
             impossible_any = impossible_any | F.coalesce(f, F.lit(False))
         shaped = reqs.select("request_id", gid.cast("bigint").alias("gid"), impossible_any.alias("impossible"), *typed)
-        names = [c for c, _ in cols]
-        sets = [[F.col(f"v{i}") for i in range(n) if not (g >> (n - 1 - i)) & 1] for g in sorted(shapes)]
-        counted = (
-            tables[table].select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(names)])
-            .groupingSets(sets, *[F.col(f"v{i}") for i in range(n)])
-            .agg(F.grouping_id().cast("bigint").alias("gid"), F.count(F.lit(1)).alias("matches"))
-        )
-        cond = F.col("q.gid") == F.col("c.gid")
-        for i in range(n):
-            cond = cond & F.col(f"q.v{i}").eqNullSafe(F.col(f"c.v{i}"))
+        keys = ["gid"] + [f"v{i}" for i in range(n)]
+        wanted = shaped.where(~F.col("impossible")).select(*keys).distinct()
+        if requests_by_table[table] <= BROADCAST_REQUESTS:
+            wanted = F.broadcast(wanted)
+        source = tables[table].select(*[F.col(c).alias(f"v{i}") for i, (c, _) in enumerate(cols)])
+        types = {f"v{i}": source.schema[f"v{i}"].dataType for i in range(n)}
+        variants = [
+            F.struct(F.lit(g).cast("bigint").alias("gid"), *[
+                (F.col(f"v{i}") if (g >> i) & 1 else F.lit(None).cast(types[f"v{i}"])).alias(f"v{i}")
+                for i in range(n)
+            ])
+            for g in sorted(shapes)
+        ]
+        expanded = source.select(F.explode(F.array(*variants)).alias("e")).select("e.*")
+        matched = expanded.join(wanted, [expanded[k].eqNullSafe(wanted[k]) for k in keys], "left_semi")
+        counted = matched.groupBy(*keys).agg(F.count(F.lit(1)).alias("matches"))
+        cond = [F.col(f"q.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
         joined = shaped.alias("q").join(counted.alias("c"), cond, "left").select(
             F.col("q.request_id").alias("request_id"),
             F.when(F.col("q.impossible"), F.lit(0)).otherwise(F.coalesce(F.col("c.matches"), F.lit(0)))

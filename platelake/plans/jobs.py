@@ -182,9 +182,15 @@ def heavy_hitter_plates_approx(spark: SparkSession, source: str) -> DataFrame:
 
 # -- the lake and its checks ---------------------------------------------------
 
+TABLE_FIELDS = {
+    "bodyStyle": ["car.bodyStyle"], "color": ["car.color"], "makeModelYear": ["car.makeModelYear"],
+    "car": CAR_FIELDS, "country": ["country"], "plate": PLATE_FIELDS,
+}
+
+
 def _in_memory_lake(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    det = _det(spark, source)
-    return {t: tb.lake_table(det, t) for t in LAKE_TABLES}
+    """The six tables as build_lake makes them, each reading only its own fields."""
+    return {t: tb.lake_table(_det(spark, source, *TABLE_FIELDS[t]), t) for t in LAKE_TABLES}
 
 
 def build_lake(spark: SparkSession, source: str) -> DataFrame:

@@ -19,10 +19,19 @@ from platelake.schema import EVENT_DATE, FRAME_SCHEMA, LAKE_COLUMNS, LAKE_TABLES
 from platelake.sources.lake import read_staging, read_table, table_path, write_table
 
 
-def stage_frames(frames: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write nested frames to staging Parquet, partitioned by their UTC event date."""
+LOAD_ID = "load_id"
+
+
+def stage_frames(frames: DataFrame, path: str, load_id: str = "initial", replace_all: bool = True) -> None:
+    """Write nested frames to staging Parquet, partitioned by UTC event date and load.
+
+    ``replace_all=True`` replaces the whole staging folder. Otherwise only
+    this load's partitions are (re)written, so repeating a load after a
+    failure replaces its own files instead of staging its frames twice.
+    """
     staged = with_event_time(frames.select(*[f.name for f in FRAME_SCHEMA.fields])).drop("createDateTime")
-    write_table(staged, path, EVENT_DATE, mode=mode)
+    staged = staged.withColumn(LOAD_ID, F.lit(load_id))
+    write_table(staged, path, [EVENT_DATE, LOAD_ID], mode="overwrite", dynamic=not replace_all)
 
 
 def _lake_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +82,15 @@ def _max_id(spark: SparkSession, root: str, table: str):
     return row[0]
 
 
-def refresh_lake_days(spark: SparkSession, staging_path: str, new_frames: DataFrame, root: str) -> DataFrame:
+def refresh_lake_days(spark: SparkSession, staging_path: str, new_frames: DataFrame, root: str,
+                      load_id: str) -> DataFrame:
     """Merge a new batch into staging and the lake, rebuilding only the days it touches.
 
-    1. The batch is appended to staging (partitioned by event date).
+    Safe to repeat after a failure at any step: the batch is staged under its
+    ``load_id`` (replacing that load's files only) and each touched day is
+    rebuilt from staging as a whole.
+
+    1. The batch is added to staging under ``load_id``.
     2. The event dates of its detections (null included) are the touched days;
        there is one per calendar day, so the list is small.
     3. Those days are rebuilt from the whole staging data and written with
@@ -91,7 +105,7 @@ def refresh_lake_days(spark: SparkSession, staging_path: str, new_frames: DataFr
         explode_detections(new_frames).select(EVENT_DATE).distinct().collect()
     )
     touched = [r[0] for r in touched_rows]
-    stage_frames(new_frames, staging_path, mode="append")
+    stage_frames(new_frames, staging_path, load_id, replace_all=False)
     if touched:
         staged = read_staging(spark, staging_path)
         dated = [d for d in touched if d is not None]

@@ -31,7 +31,7 @@ def table_path(root: str, table: str) -> str:
 def write_table(
     df: DataFrame,
     path: str,
-    partition_by: str | None = EVENT_DATE,
+    partition_by: str | list[str] | None = EVENT_DATE,
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
@@ -41,14 +41,13 @@ def write_table(
     the partitions present in ``df`` are replaced and all others keep their
     files untouched.
     """
-    out = df
-    if partition_by:
-        out = out.hint("rebalance", partition_by)
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    out = df.hint("rebalance", *cols) if cols else df
     writer = out.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if cols:
+        writer = writer.partitionBy(*cols)
     writer.parquet(path)
 
 

@@ -44,8 +44,10 @@ def test_refresh_equals_full_rebuild_and_leaves_other_days(spark, sf, scratch):
     lake_jobs.build_lake(spark, lk.read_staging(spark, f"{scratch}/staging"), f"{scratch}/lake")
     before = _files(f"{scratch}/lake")
     touched = {r[0] for r in with_event_time(newer).where(F.size("plates") > 0).select("event_date").distinct().collect()}
-    result = {(r["table_name"], r["event_date"]): r["rows"]
-              for r in lake_jobs.refresh_lake_days(spark, f"{scratch}/staging", newer, f"{scratch}/lake").collect()}
+    lake_jobs.refresh_lake_days(spark, f"{scratch}/staging", newer, f"{scratch}/lake", load_id="second")
+    # Repeating the same load (as after a failure) must not stage it twice.
+    result = {(r["table_name"], r["event_date"]): r["rows"] for r in lake_jobs.refresh_lake_days(
+        spark, f"{scratch}/staging", newer, f"{scratch}/lake", load_id="second").collect()}
     lake_jobs.build_lake(spark, jobs.read_frames(spark, sf), f"{scratch}/full")
     assert result == _counts_by_day(spark, f"{scratch}/full")
     after = _files(f"{scratch}/lake")
