@@ -35,8 +35,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platelake.functions import parse_event_time, utc_text
-from platelake.schema import LAKE_COLUMNS, LOOKUP_TABLES
+from platelake.functions import parse_event_time, utc_date, utc_text
+from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LOOKUP_TABLES
 
 DEFAULT_LIMIT = 100
 _DIGITS = re.compile(r"^[0-9]+$")
@@ -163,7 +163,16 @@ def lookup(
         except ValueError as exc:
             raise LookupError_("bad_filters", "filters is not JSON") from exc
     table, terms, n = validate_request(table_name, filters, limit, allowed=allowed)
-    out = limit_rows(filter_equals(tables[table], terms), n, order_by)
+    df = tables[table]
+    out = filter_equals(df, terms)
+    if EVENT_DATE in df.columns:
+        # A stored table is partitioned by day: the day of a time filter
+        # prunes the scan to that one partition.
+        for name, kind, value in terms:
+            if kind == "timestamp":
+                out = out.where(F.col(EVENT_DATE) == utc_date(parse_event_time(F.lit(value))))
+        out = out.select(*[c for c, _ in LAKE_COLUMNS[table]])
+    out = limit_rows(out, n, order_by)
     return to_json_records(out) if as_json else out
 
 
