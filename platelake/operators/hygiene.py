@@ -31,15 +31,35 @@ def frame_checks(frames: DataFrame) -> DataFrame:
     return grouped.withColumn("problems", problems)
 
 
+# Copies of one row regenerated by a single task before large groups are
+# split across tasks.
+COPIES_PER_TASK = 100_000
+
+
 def quarantine_frames(frames: DataFrame) -> DataFrame:
     """Every frame row that breaks a rule, with ``reasons`` sorted.
 
     Of each group of identical rows one copy is kept; the others are
     'repeat'. Copies are regenerated from the per-row count, so the output
-    holds exactly one row per offending input row.
+    holds exactly one row per offending input row. A group with more than
+    ``COPIES_PER_TASK`` copies is cut into chunks that are rebalanced across
+    tasks before expanding, so one row repeated by a large share of the
+    input is not written by a single task.
     """
-    checked = frame_checks(frames)
-    copies = checked.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    checked = frame_checks(frames).where((F.size("problems") > 0) | (F.col("copies") > 1))
+    small = checked.where(F.col("copies") <= COPIES_PER_TASK).select(
+        "*", F.lit(1).alias("lo"), F.col("copies").alias("hi"))
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_PER_TASK)))
+    large = (
+        checked.where(F.col("copies") > COPIES_PER_TASK)
+        .select("*", chunk.alias("chunk"))
+        .select(*checked.columns,
+                (F.col("chunk") * COPIES_PER_TASK + 1).alias("lo"),
+                F.least(F.col("copies"), (F.col("chunk") + 1) * COPIES_PER_TASK).alias("hi"))
+        .hint("rebalance")
+    )
+    ranges = small.unionByName(large)
+    copies = ranges.select("*", F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("copy"))
     reasons = F.array_sort(F.when(F.col("copy") > 1, F.array_append("problems", F.lit("repeat")))
                            .otherwise(F.col("problems")))
     return copies.select(*FRAME_COLUMNS, reasons.alias("reasons")).where(F.size("reasons") > 0)
