@@ -52,42 +52,86 @@ def public_columns(df: DataFrame, table: str, legacy_id: str | None = None) -> D
     return df.select(*cols)
 
 
-def _car(det_col: str = "plate") -> Column:
-    return F.col(f"{det_col}.car")
+def _leaves() -> dict[str, Column]:
+    """Every value the six tables take from a detection, by internal name."""
+    car = F.col("plate.car")
+    box = car.getField("warpedBox")
+    pbox = F.col("plate.warpedBox")
+    conf = F.col("plate.confidences")
+    return {
+        "bs_name": first_field(car.getField("bodyStyle"), "name"),
+        "bs_conf": first_field(car.getField("bodyStyle"), "confidence"),
+        "color_name": first_field(car.getField("color"), "name"),
+        "color_conf": first_field(car.getField("color"), "confidence"),
+        "mmy_model": first_field(car.getField("makeModelYear"), "model"),
+        "mmy_make": first_field(car.getField("makeModelYear"), "make"),
+        "mmy_year": first_field(car.getField("makeModelYear"), "year"),
+        "mmy_conf": first_field(car.getField("makeModelYear"), "confidence"),
+        "country_name": first_field("plate.country", "name"),
+        "country_state": first_field("plate.country", "state"),
+        "country_code": first_field("plate.country", "code"),
+        "country_conf": first_field("plate.country", "confidence"),
+        "text": F.col("plate.text"),
+        "car_box0": element(box, 0), "car_box1": element(box, 1),
+        "car_box4": element(box, 4), "car_box5": element(box, 5),
+        "plate_box0": element(pbox, 0), "plate_box1": element(pbox, 1),
+        "plate_box4": element(pbox, 4), "plate_box5": element(pbox, 5),
+        "conf0": element(conf, 0), "conf1": element(conf, 1),
+    }
+
+
+LEAF_NAMES = (
+    "bs_name", "bs_conf", "color_name", "color_conf", "mmy_model", "mmy_make", "mmy_year", "mmy_conf",
+    "country_name", "country_state", "country_code", "country_conf", "text",
+    "car_box0", "car_box1", "car_box4", "car_box5", "plate_box0", "plate_box1", "plate_box4", "plate_box5",
+    "conf0", "conf1",
+)
+
+
+def flatten_detections(det: DataFrame) -> DataFrame:
+    """Detections reduced to the flat values the six tables use.
+
+    Flat primitive columns cache and scan far better than the nested plate
+    struct, so a job building several tables persists this instead.
+    """
+    leaves = _leaves()
+    return det.select("frame_id", "createDateTime", EVENT_DATE, *[leaves[n].alias(n) for n in LEAF_NAMES])
+
+
+def _leaf(df: DataFrame, name: str) -> Column:
+    """A table value from either nested detections or their flattened form."""
+    return F.col(name) if name in df.columns else _leaves()[name]
 
 
 def body_style_rows(det: DataFrame) -> DataFrame:
-    car = _car()
     return det.select(
         "frame_id",
-        first_field(car.getField("bodyStyle"), "name").alias("Name"),
-        first_field(car.getField("bodyStyle"), "confidence").alias("Confidence"),
+        _leaf(det, "bs_name").alias("Name"),
+        _leaf(det, "bs_conf").alias("Confidence"),
         "createDateTime", EVENT_DATE,
     )
 
 
 def color_rows(det: DataFrame) -> DataFrame:
-    car = _car()
     return det.select(
         "frame_id",
-        first_field(car.getField("color"), "name").alias("Name"),
-        first_field(car.getField("color"), "confidence").alias("Confidence"),
+        _leaf(det, "color_name").alias("Name"),
+        _leaf(det, "color_conf").alias("Confidence"),
         "createDateTime", EVENT_DATE,
     )
 
 
 def make_model_year_rows(det: DataFrame, legacy: bool = False) -> DataFrame:
-    mmy = _car().getField("makeModelYear")
-    model = first_field(mmy, "model")
-    confidence = first_field(mmy, "confidence")
+    model = _leaf(det, "mmy_model")
+    confidence = _leaf(det, "mmy_conf")
     if legacy:
         # Historical layout: model holds the confidence and Confidence the model.
         model, confidence = confidence, model
     return det.select(
         "frame_id",
         model.alias("model"),
-        first_field(mmy, "make").alias("make"),
-        first_field(mmy, "year").alias("year"),
+        _leaf(det, "mmy_make").alias("make"),
+        _leaf(det, "mmy_year").alias("year"),
         confidence.alias("Confidence"),
         "createDateTime", EVENT_DATE,
     )
@@ -96,10 +140,10 @@ def make_model_year_rows(det: DataFrame, legacy: bool = False) -> DataFrame:
 def country_rows(det: DataFrame) -> DataFrame:
     return det.select(
         "frame_id",
-        first_field("plate.country", "name").alias("country"),
-        first_field("plate.country", "state").alias("countryState"),
-        first_field("plate.country", "code").alias("countryCode"),
-        first_field("plate.country", "confidence").alias("countryConfidence"),
+        _leaf(det, "country_name").alias("country"),
+        _leaf(det, "country_state").alias("countryState"),
+        _leaf(det, "country_code").alias("countryCode"),
+        _leaf(det, "country_conf").alias("countryConfidence"),
         "createDateTime", EVENT_DATE,
     )
 
@@ -113,23 +157,21 @@ def car_rows(det: DataFrame, legacy: bool = False) -> DataFrame:
 
 def car_sightings(det: DataFrame, legacy: bool = False) -> DataFrame:
     """car columns for every detection, before dedup."""
-    car = _car()
-    plate_text = F.col("plate.text")
-    make = first_field(car.getField("makeModelYear"), "make")
+    plate_text = _leaf(det, "text")
+    make = _leaf(det, "mmy_make")
     if legacy:
         # Historical layout: plateText holds the make and make the plate text.
         plate_text, make = make, plate_text
-    box = car.getField("warpedBox")
     return det.select(
         "frame_id",
-        first_field(car.getField("color"), "name").alias("color"),
-        first_field(car.getField("bodyStyle"), "name").alias("bodyStyle"),
+        _leaf(det, "color_name").alias("color"),
+        _leaf(det, "bs_name").alias("bodyStyle"),
         plate_text.alias("plateText"),
         make.alias("make"),
-        element(box, 0).alias("warpedBoxV1"),
-        element(box, 1).alias("warpedBoxV2"),
-        element(box, 4).alias("warpedBoxV3"),
-        element(box, 5).alias("warpedBoxV4"),
+        _leaf(det, "car_box0").alias("warpedBoxV1"),
+        _leaf(det, "car_box1").alias("warpedBoxV2"),
+        _leaf(det, "car_box4").alias("warpedBoxV3"),
+        _leaf(det, "car_box5").alias("warpedBoxV4"),
         "createDateTime", EVENT_DATE,
     )
 
@@ -141,18 +183,16 @@ def plate_rows(det: DataFrame) -> DataFrame:
 
 def plate_sightings(det: DataFrame) -> DataFrame:
     """plate columns for every detection, before dedup."""
-    box = F.col("plate.warpedBox")
-    conf = F.col("plate.confidences")
     return det.select(
         "frame_id",
-        first_field("plate.country", "name").alias("countryName"),
-        F.col("plate.text").alias("plateText"),
-        element(box, 0).alias("warpedBoxV0"),
-        element(box, 1).alias("warpedBoxV1"),
-        element(box, 4).alias("warpedBoxV4"),
-        element(box, 5).alias("warpedBoxV5"),
-        element(conf, 0).alias("globalConfidencev1"),
-        element(conf, 1).alias("globalConfidencev2"),
+        _leaf(det, "country_name").alias("countryName"),
+        _leaf(det, "text").alias("plateText"),
+        _leaf(det, "plate_box0").alias("warpedBoxV0"),
+        _leaf(det, "plate_box1").alias("warpedBoxV1"),
+        _leaf(det, "plate_box4").alias("warpedBoxV4"),
+        _leaf(det, "plate_box5").alias("warpedBoxV5"),
+        _leaf(det, "conf0").alias("globalConfidencev1"),
+        _leaf(det, "conf1").alias("globalConfidencev2"),
         "createDateTime", EVENT_DATE,
     )
 

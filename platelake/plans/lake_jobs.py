@@ -1,7 +1,7 @@
 """Lake jobs: stage frames, build the six tables, refresh changed days.
 
-``build_lake`` reads staging once: the exploded detections are persisted and
-the six table writes read that copy. The four per-detection tables are
+``build_lake`` reads staging once: the exploded detections, flattened to the
+values the tables use, are persisted and the six table writes read that copy. The four per-detection tables are
 projections of it; car and plate each add one shuffle for their dedup.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.operators.frames import explode_detections, with_event_time
-from platelake.operators.tables import lake_table
+from platelake.operators.tables import flatten_detections, lake_table
 from platelake.schema import EVENT_DATE, FRAME_SCHEMA, LAKE_COLUMNS, LAKE_TABLES
 from platelake.sources.lake import read_staging, read_table, table_path, write_table
 
@@ -64,7 +64,7 @@ def build_lake(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
     table write reads that copy. Returns each table's row count as read back
     from storage.
     """
-    det = explode_detections(staging).persist(StorageLevel.MEMORY_AND_DISK)
+    det = flatten_detections(explode_detections(staging)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         det.count()
         write_tables_concurrently({
@@ -112,7 +112,7 @@ def refresh_lake_days(spark: SparkSession, staging_path: str, new_frames: DataFr
         cond = F.col(EVENT_DATE).isin(dated) if dated else F.lit(False)
         if any(d is None for d in touched):
             cond = cond | F.col(EVENT_DATE).isNull()
-        det = explode_detections(staged.where(cond)).persist(StorageLevel.MEMORY_AND_DISK)
+        det = flatten_detections(explode_detections(staged.where(cond))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             det.count()
             bases = {}
