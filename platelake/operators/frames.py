@@ -94,15 +94,20 @@ def vehicle_sightings(frames: DataFrame) -> DataFrame:
 # Shared common table expressions: frames with their parsed event time (f) and
 # one row per detection (d). DuckDB lists are 1-based.
 
-EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match("timestamp",
-    '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?)?')
+def event_time_sql(text: str) -> str:
+    """DuckDB expression parsing event-time text ``text`` by the same rule."""
+    return rf"""CASE WHEN regexp_full_match({text},
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?Z?)?')
   THEN try_strptime(
-    substr("timestamp", 1, 10) || ' '
-    || CASE WHEN length("timestamp") > 10 THEN substr("timestamp", 12, 8) ELSE '00:00:00' END
-    || '.' || rpad(coalesce(regexp_extract("timestamp", '\.([0-9]{1,6})', 1), ''), 6, '0'),
+    substr({text}, 1, 10) || ' '
+    || CASE WHEN length({text}) > 10 THEN substr({text}, 12, 8) ELSE '00:00:00' END
+    || '.' || rpad(coalesce(regexp_extract({text}, '\.([0-9]{{1,6}})', 1), ''), 6, '0'),
     '%Y-%m-%d %H:%M:%S.%f')
   END"""
 
+
+EVENT_TIME_SQL = event_time_sql('"timestamp"')
+
 FRAMES_CTE_SQL = f"""f AS (
   SELECT frame_id, plates, "timestamp", {EVENT_TIME_SQL} AS ts FROM frames
 ),

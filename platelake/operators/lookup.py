@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time, utc_date, utc_text
+from platelake.operators.frames import event_time_sql
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LOOKUP_TABLES
 
 DEFAULT_LIMIT = 100
@@ -383,3 +384,63 @@ def lake_columns_map(lake_columns: DataFrame) -> dict[str, list[tuple[str, str]]
     for r in rows:
         out.setdefault(r["table_name"], []).append((r["position"], r["column_name"], r["data_type"]))
     return {t: [(c, k) for _, c, k in sorted(v)] for t, v in out.items()}
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The request rules restated with DuckDB's JSON functions, against the
+# lake_columns table for column names and types.
+
+_CLASSIFIED_REQUESTS_SQL = f"""requests AS (
+  SELECT DISTINCT request_id, client_id, received_at, body FROM lookup_requests
+),
+parsed AS (
+  SELECT *, json_valid(body) AS is_json FROM requests
+),
+typed AS (
+  SELECT *,
+         CASE WHEN is_json THEN json_type(body) END AS body_type,
+         CASE WHEN is_json THEN json_type(body, '$.table_name') END AS table_type,
+         CASE WHEN is_json THEN body ->> '$.table_name' END AS table_text,
+         CASE WHEN is_json THEN json_type(body, '$.filters') END AS filters_type,
+         CASE WHEN is_json THEN json_type(body, '$.limit') END AS limit_type,
+         CASE WHEN is_json THEN body ->> '$.limit' END AS limit_text
+  FROM parsed
+),
+entries AS (
+  SELECT t.request_id, e.key AS k, e.value AS v, json_type(e.value) AS vtype
+  FROM typed t,
+       unnest(map_entries(json_transform(json_extract(t.body, '$.filters'), '"MAP(VARCHAR, JSON)"'))) AS u(e)
+  WHERE t.body_type = 'OBJECT' AND t.filters_type = 'OBJECT'
+),
+bad_entries AS (
+  SELECT DISTINCT en.request_id
+  FROM entries en JOIN typed t USING (request_id)
+  LEFT JOIN lake_columns lc ON lc.table_name = t.table_text AND lower(lc.column_name) = lower(en.k)
+  WHERE en.v IS NULL OR en.vtype IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT')
+     OR lc.column_name IS NULL
+     OR (lc.data_type = 'string' AND en.vtype <> 'VARCHAR')
+     OR (lc.data_type IN ('bigint', 'int', 'double') AND en.vtype NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+     OR (lc.data_type = 'timestamp' AND (en.vtype <> 'VARCHAR'
+         OR ({event_time_sql("(en.v ->> '$')")}) IS NULL))
+),
+classified AS (
+  SELECT t.*,
+    CASE
+      WHEN NOT t.is_json OR t.body_type <> 'OBJECT' THEN 'bad_body'
+      WHEN t.table_type IS DISTINCT FROM 'VARCHAR'
+           OR t.table_text NOT IN ('bodyStyle', 'color', 'makeModelYear', 'country', 'plate') THEN 'bad_table'
+      WHEN t.filters_type IS NOT NULL AND t.filters_type <> 'OBJECT' THEN 'bad_filters'
+      WHEN t.request_id IN (SELECT request_id FROM bad_entries) THEN 'bad_filters'
+      WHEN t.limit_type IS NOT NULL AND NOT (
+             (t.limit_type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(t.limit_text AS HUGEINT) >= 0)
+          OR (t.limit_type = 'DOUBLE' AND TRY_CAST(t.limit_text AS DOUBLE) >= 0
+              AND TRY_CAST(t.limit_text AS DOUBLE) = floor(TRY_CAST(t.limit_text AS DOUBLE)))
+          OR (t.limit_type = 'VARCHAR' AND regexp_full_match(t.limit_text, '[0-9]+'))) THEN 'bad_limit'
+    END AS reason
+  FROM typed t
+)"""
+
+LOOKUP_USAGE_DAILY_SQL = f"""WITH {_CLASSIFIED_REQUESTS_SQL}
+SELECT client_id, CAST(timezone('UTC', received_at) AS DATE) AS day,
+       count(*) AS requests, count(reason) AS rejected
+FROM classified GROUP BY 1, 2"""

@@ -57,3 +57,11 @@ def test_matches_reference_sql(spark, sf, job, sql):
 def test_odd_tables_match_reference_sql(spark, data_dir, job, sql):
     odd = f"{data_dir}/odd"
     assert compare(job(spark, odd), odd, sql) is None
+
+
+def test_lookup_usage_matches_reference_sql(spark, data_dir):
+    from platelake.operators import lookup
+
+    for folder in ("sf0.01", "odd"):
+        src = f"{data_dir}/{folder}"
+        assert compare(jobs.lookup_usage_daily(spark, src), src, lookup.LOOKUP_USAGE_DAILY_SQL) is None
