@@ -41,3 +41,14 @@ def list_size(array: Column | str) -> Column:
     """Number of elements, null when the list itself is null."""
     a = _col(array)
     return F.when(a.isNotNull(), F.size(a))
+
+
+def confidence_pair(array: Column | str, start: int = 0, names: tuple[str, str] | None = None) -> list[Column]:
+    """Two adjacent confidences from position ``start`` (0 for the lake, 1 for the prototype view)."""
+    cols = [element(array, start), element(array, start + 1)]
+    return [c.alias(n) for c, n in zip(cols, names)] if names else cols
+
+
+def flatten_fields(df, mapping: dict[str, Column | str]):
+    """Select nested paths (or expressions) under new flat names, in mapping order."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platelake.functions import element, first_field
+from platelake.functions import box_corners, first_field
+from platelake.functions.nested import confidence_pair
 from platelake.operators.frames import FRAMES_CTE_SQL
 
 VIEW_NAMES = (
@@ -56,13 +57,9 @@ def make_model_year_view(det: DataFrame) -> DataFrame:
 
 
 def car_box_view(det: DataFrame) -> DataFrame:
-    box = F.col("plate.car.warpedBox")
     return det.select(
         F.col("frame_id").alias("frameID"),
-        element(box, 0).alias("warpedBoxV1"),
-        element(box, 1).alias("warpedBoxV2"),
-        element(box, 4).alias("warpedBoxV3"),
-        element(box, 5).alias("warpedBoxV4"),
+        *box_corners("plate.car.warpedBox", ["warpedBoxV1", "warpedBoxV2", "warpedBoxV3", "warpedBoxV4"]),
         _raw_time(),
     )
 
@@ -88,26 +85,20 @@ def country_view(det: DataFrame) -> DataFrame:
 
 
 def plate_box_view(det: DataFrame) -> DataFrame:
-    box = F.col("plate.warpedBox")
     return det.select(
         F.col("frame_id").alias("frameID"),
         F.col("plate.text").alias("plateText"),
-        element(box, 0).alias("warpedBoxV0"),
-        element(box, 1).alias("warpedBoxV1"),
-        element(box, 4).alias("warpedBoxV4"),
-        element(box, 5).alias("warpedBoxV5"),
+        *box_corners("plate.warpedBox", ["warpedBoxV0", "warpedBoxV1", "warpedBoxV4", "warpedBoxV5"]),
         _raw_time(),
     )
 
 
 def plate_confidence_view(det: DataFrame) -> DataFrame:
     """Second and third plate confidences (positions 1 and 2), as the prototype read them."""
-    conf = F.col("plate.confidences")
     return det.select(
         F.col("frame_id"),
         F.col("plate.text").alias("plateText"),
-        element(conf, 1).alias("plateConfidenceV1"),
-        element(conf, 2).alias("plateConfidenceV2"),
+        *confidence_pair("plate.confidences", 1, ("plateConfidenceV1", "plateConfidenceV2")),
         _raw_time(),
     )
 
