@@ -108,6 +108,35 @@ def raw_arrivals_daily(logs: DataFrame) -> DataFrame:
     )
 
 
+# Plate readings shorter or longer than this are unusable as registrations.
+SHORT_TEXT = 5
+LONG_TEXT = 10
+
+
+def plate_reading_quality(logs: DataFrame) -> DataFrame:
+    """Per camera and event date: plate readings and how many are unusable.
+
+    A reading is counted as missing (null or empty text), short (fewer than
+    5 characters), long (more than 10, typically a sign read as a plate) or
+    non-Latin (any character outside ASCII). A camera whose share of such
+    readings jumps is likely misaligned, dirty or misconfigured.
+    """
+    frames = parsed_frames(logs).select(
+        F.regexp_extract("path", CAMERA_PATTERN, 1).alias("camera"),
+        utc_date(parse_event_time(F.col("frame.timestamp"))).alias("event_date"),
+        F.explode("frame.plates").alias("plate"),
+    )
+    text = F.col("plate.text")
+    n = F.length(text)
+    return frames.groupBy("camera", "event_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(text.isNull() | (n == 0), 1)).alias("missing_text"),
+        F.count(F.when((n > 0) & (n < SHORT_TEXT), 1)).alias("short_text"),
+        F.count(F.when(n > LONG_TEXT, 1)).alias("long_text"),
+        F.count(F.when(text.rlike("[^\\x00-\\x7F]"), 1)).alias("non_latin_text"),
+    )
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 DUPLICATE_LOG_FILES_SQL = """WITH files AS (

@@ -337,3 +337,7 @@ def schema_drift_report(spark: SparkSession, source: str) -> DataFrame:
 
 def raw_arrivals_daily(spark: SparkSession, source: str) -> DataFrame:
     return rz.raw_arrivals_daily(read_source(spark, source, "log_files"))
+
+
+def plate_reading_quality(spark: SparkSession, source: str) -> DataFrame:
+    return rz.plate_reading_quality(read_source(spark, source, "log_files"))

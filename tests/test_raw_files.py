@@ -108,3 +108,35 @@ def test_raw_zone_reports(spark, log_root):
     drift = {(r["field_path"], r["json_type"]): r["files"] for r in rz.schema_drift_report(landed).collect()}
     assert drift[("latency", "integer")] == 1 and drift[("latency", "number")] == 1
     assert drift[("plates[].warpedBox[]", "integer")] == 3
+
+
+def test_plate_reading_quality_matches_brute_force(spark, sf):
+    import json
+    import re
+
+    from platelake.functions.jsontext import split_first_object
+    from platelake.operators.lookup import _parse_time_text
+
+    logs = spark.read.parquet(f"{sf}/log_files.parquet")
+    expected = {}
+    for r in logs.collect():
+        status, first = split_first_object(None if r["content"] is None else bytes(r["content"]))
+        if status not in ("ok", "extra_content"):
+            continue
+        frame = json.loads(first)
+        camera = re.match(r"^recognizer_logs/(?:resend/)?([^/]+)/", r["path"]).group(1)
+        ts = frame.get("timestamp")
+        when = _parse_time_text(ts) if isinstance(ts, str) else None
+        key = (camera, when.date() if when else None)
+        for plate in frame.get("plates") or []:
+            text = plate.get("text")
+            row = expected.setdefault(key, [0, 0, 0, 0, 0])
+            row[0] += 1
+            row[1] += text is None or text == ""
+            row[2] += text is not None and 0 < len(text) < 5
+            row[3] += text is not None and len(text) > 10
+            row[4] += text is not None and any(ord(c) > 127 for c in text)
+    got = {(r["camera"], r["event_date"]): [r["readings"], r["missing_text"], r["short_text"], r["long_text"],
+                                            r["non_latin_text"]]
+           for r in rz.plate_reading_quality(logs).collect()}
+    assert got == expected
