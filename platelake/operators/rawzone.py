@@ -137,6 +137,34 @@ def plate_reading_quality(logs: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_lag(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per camera: how long files take to arrive after their event time.
+
+    Over files whose first object parses with a usable event time: files,
+    approximate median and 90th percentile of the lag in hours (quantile
+    summaries merged map-side), the maximum lag, files later than 24 hours
+    and files stamped after they arrived (a clock running ahead). This sizes
+    the refresh window of incremental loads and the state kept by streams.
+    """
+    frames = parsed_frames(logs).select(
+        F.regexp_extract("path", CAMERA_PATTERN, 1).alias("camera"),
+        "modified_at",
+        parse_event_time(F.col("frame.timestamp")).alias("event_time"),
+    ).where(F.col("event_time").isNotNull())
+    lag = (F.unix_micros("modified_at") - F.unix_micros("event_time")) / F.lit(3_600_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    return frames.groupBy("camera").agg(
+        F.count(F.lit(1)).alias("files"),
+        q.alias("q"),
+        F.max(lag).alias("max_lag_hours"),
+        F.count(F.when(lag > 24, 1)).alias("late_files"),
+        F.count(F.when(lag < 0, 1)).alias("future_files"),
+    ).select(
+        "camera", "files", F.col("q")[0].alias("p50_lag_hours"), F.col("q")[1].alias("p90_lag_hours"),
+        "max_lag_hours", "late_files", "future_files",
+    )
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 DUPLICATE_LOG_FILES_SQL = """WITH files AS (

@@ -341,3 +341,7 @@ def raw_arrivals_daily(spark: SparkSession, source: str) -> DataFrame:
 
 def plate_reading_quality(spark: SparkSession, source: str) -> DataFrame:
     return rz.plate_reading_quality(read_source(spark, source, "log_files"))
+
+
+def late_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
+    return rz.late_arrival_lag(read_source(spark, source, "log_files"))

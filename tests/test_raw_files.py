@@ -140,3 +140,37 @@ def test_plate_reading_quality_matches_brute_force(spark, sf):
                                             r["non_latin_text"]]
            for r in rz.plate_reading_quality(logs).collect()}
     assert got == expected
+
+
+def test_late_arrival_lag_matches_brute_force(spark, sf):
+    import json
+    import math
+    import re
+
+    from platelake.functions.jsontext import split_first_object
+    from platelake.operators.lookup import _parse_time_text
+
+    logs = spark.read.parquet(f"{sf}/log_files.parquet")
+    lags = {}
+    for r in logs.collect():
+        status, first = split_first_object(None if r["content"] is None else bytes(r["content"]))
+        if status not in ("ok", "extra_content"):
+            continue
+        ts = json.loads(first).get("timestamp")
+        when = _parse_time_text(ts) if isinstance(ts, str) else None
+        if when is None:
+            continue
+        camera = re.match(r"^recognizer_logs/(?:resend/)?([^/]+)/", r["path"]).group(1)
+        arrived = r["modified_at"].replace(tzinfo=None)
+        lag = (arrived - when.replace(tzinfo=None)).total_seconds() / 3600
+        lags.setdefault(camera, []).append(lag)
+    rows = {r["camera"]: r for r in rz.late_arrival_lag(logs).collect()}
+    assert set(rows) == set(lags)
+    for camera, values in lags.items():
+        row, values = rows[camera], sorted(values)
+        assert row["files"] == len(values)
+        assert math.isclose(row["max_lag_hours"], values[-1], abs_tol=1e-6)
+        assert row["late_files"] == sum(v > 24 for v in values)
+        assert row["future_files"] == sum(v < 0 for v in values)
+        rank = min(i for i, v in enumerate(values) if math.isclose(v, row["p50_lag_hours"], abs_tol=1e-6)) + 1
+        assert abs(rank - math.ceil(0.5 * len(values))) <= max(1, 0.01 * len(values))
