@@ -14,12 +14,6 @@ from platelake.functions import box_corners, first_field
 from platelake.functions.nested import confidence_pair
 from platelake.operators.frames import FRAMES_CTE_SQL
 
-VIEW_NAMES = (
-    "body_style_view", "color_view", "make_model_year_view", "car_box_view",
-    "car_confidence_view", "country_view", "plate_box_view", "plate_confidence_view",
-)
-
-
 def _raw_time():
     return F.col("timestamp").alias("createDate")
 

@@ -18,7 +18,6 @@ from platelake.operators import rawzone as rz
 from platelake.operators import lookup as lu
 from platelake.operators import quality as q
 from platelake.operators import tables as tb
-from platelake.operators.tables import public_columns as lk_public
 from platelake.operators import traffic as tr
 from platelake.operators import views as vw
 from platelake.plans import lake_jobs
@@ -257,7 +256,7 @@ def register_tables(spark: SparkSession, source: str) -> DataFrame:
 def lookup(spark: SparkSession, source: str, table_name="color", filters=None, limit=100) -> DataFrame:
     """One lookup on the lake built from frames; by default red vehicles, 100 rows."""
     filters = {"Name": "red"} if filters is None else filters
-    lake = {t: lk_public(df, t) for t, df in _in_memory_lake(spark, source).items()}
+    lake = {t: tb.public_columns(df, t) for t, df in _in_memory_lake(spark, source).items()}
     return lu.lookup(lake, table_name, filters, limit)
 
 
@@ -276,7 +275,7 @@ def lookup_plates_by_country(spark: SparkSession, source: str, country: str = "F
 
 def serve_lookup_requests(spark: SparkSession, source: str) -> DataFrame:
     columns = lu.lake_columns_map(read_source(spark, source, "lake_columns"))
-    lake = {t: lk_public(df, t) for t, df in _in_memory_lake(spark, source).items()}
+    lake = {t: tb.public_columns(df, t) for t, df in _in_memory_lake(spark, source).items()}
     return lu.serve_requests(read_source(spark, source, "lookup_requests"), lake, columns)
 
 

@@ -1,6 +1,5 @@
 """Properties: dedup is idempotent and partition-independent; two parsers of the time rule agree."""
 
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

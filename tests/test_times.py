@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time, utc_date, utc_hour
 
