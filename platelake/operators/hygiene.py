@@ -76,12 +76,23 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(*cols: str):
+    """A 96-bit fingerprint of whole (nested) values: xxhash64 and murmur3 side by side.
+
+    Distinct counts over fingerprints shuffle 12 bytes per row instead of the
+    nested row. Two different rows of one group share a fingerprint with
+    probability about n^2 / 2^97 for a group of n distinct rows (below 1e-7
+    even for 10^11 rows).
+    """
+    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+
+
 def frame_id_collisions(frames: DataFrame) -> DataFrame:
     """Frame ids shared by frame rows that are not identical."""
     rows = frames.where(F.col("frame_id").isNotNull())
     grouped = rows.groupBy("frame_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("plates", "timestamp")).alias("distinct_rows"),
+        F.count_distinct(row_fingerprint("plates", "timestamp")).alias("distinct_rows"),
     )
     return grouped.where(F.col("distinct_rows") >= 2)
 
