@@ -7,7 +7,7 @@ the landing table and of the raw-log inventory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time, utc_date
@@ -165,6 +165,39 @@ def late_arrival_lag(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def vehicle_dwell_sessions(logs: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Sessions of one plate text at one camera, split where readings are more than a gap apart.
+
+    Skew-safe: detections are first counted into time buckets as wide as the
+    gap, per camera and plate - a partial aggregate, so a plate read all day
+    at one camera collapses map-side. No gap wider than the bucket fits
+    inside a bucket, so sessions are runs of buckets whose neighbours are at
+    most one gap apart; the window that finds those runs sees one row per
+    bucket, bounded by the time span, not by the number of readings.
+    Readings with no text or no usable time are left out.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    readings = parsed_frames(logs).select(
+        F.regexp_extract("path", CAMERA_PATTERN, 1).alias("camera"),
+        parse_event_time(F.col("frame.timestamp")).alias("ts"),
+        F.explode("frame.plates.text").alias("plateText"),
+    ).where((F.length("plateText") > 0) & F.col("ts").isNotNull())
+    us = F.unix_micros("ts")
+    buckets = readings.groupBy("camera", "plateText", F.floor(us / F.lit(gap_us)).alias("bucket")).agg(
+        F.min(us).alias("first_us"), F.max(us).alias("last_us"), F.count(F.lit(1)).alias("n"),
+    )
+    order = Window.partitionBy("camera", "plateText").orderBy("bucket")
+    starts = F.when(
+        F.lag("last_us").over(order).isNull() | (F.col("first_us") - F.lag("last_us").over(order) > gap_us), 1
+    ).otherwise(0)
+    numbered = buckets.withColumn("session", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("camera", "plateText", "session").agg(
+        F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        F.timestamp_micros(F.max("last_us")).alias("session_end"),
+        F.sum("n").alias("detections"),
+    ).select("camera", "plateText", "session_start", "session_end", "detections")
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 DUPLICATE_LOG_FILES_SQL = """WITH files AS (

@@ -344,3 +344,7 @@ def plate_reading_quality(spark: SparkSession, source: str) -> DataFrame:
 
 def late_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
     return rz.late_arrival_lag(read_source(spark, source, "log_files"))
+
+
+def vehicle_dwell_sessions(spark: SparkSession, source: str) -> DataFrame:
+    return rz.vehicle_dwell_sessions(read_source(spark, source, "log_files"))

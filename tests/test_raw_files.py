@@ -174,3 +174,43 @@ def test_late_arrival_lag_matches_brute_force(spark, sf):
         assert row["future_files"] == sum(v < 0 for v in values)
         rank = min(i for i, v in enumerate(values) if math.isclose(v, row["p50_lag_hours"], abs_tol=1e-6)) + 1
         assert abs(rank - math.ceil(0.5 * len(values))) <= max(1, 0.01 * len(values))
+
+
+def test_dwell_sessions_match_brute_force(spark, sf):
+    import json
+    import re
+
+    from platelake.functions.jsontext import split_first_object
+    from platelake.operators.lookup import _parse_time_text
+
+    logs = spark.read.parquet(f"{sf}/log_files.parquet")
+    readings = {}
+    for r in logs.collect():
+        status, first = split_first_object(None if r["content"] is None else bytes(r["content"]))
+        if status not in ("ok", "extra_content"):
+            continue
+        frame = json.loads(first)
+        ts = frame.get("timestamp")
+        when = _parse_time_text(ts) if isinstance(ts, str) else None
+        if when is None:
+            continue
+        camera = re.match(r"^recognizer_logs/(?:resend/)?([^/]+)/", r["path"]).group(1)
+        for plate in frame.get("plates") or []:
+            text = plate.get("text")
+            if isinstance(text, str) and text:
+                readings.setdefault((camera, text), []).append(when.replace(tzinfo=None))
+    expected = []
+    gap = 600
+    for (camera, text), times in readings.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > gap:
+                expected.append((camera, text, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        expected.append((camera, text, start, prev, n))
+    got = [tuple(r) for r in rz.vehicle_dwell_sessions(logs).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
