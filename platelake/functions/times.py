@@ -47,8 +47,9 @@ def parse_event_time(raw: Column | str) -> Column:
         F.rpad(fraction, 6, "0"),
         F.lit("Z"),
     )
+    # The Gregorian calendar has no year 0000.
     return F.when(
-        raw.rlike(EVENT_TIME_PATTERN),
+        raw.rlike(EVENT_TIME_PATTERN) & (F.substring(raw, 1, 4) != "0000"),
         F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX")),
     )
 

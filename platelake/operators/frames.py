@@ -98,6 +98,7 @@ def event_time_sql(text: str) -> str:
     """DuckDB expression parsing event-time text ``text`` by the same rule."""
     return rf"""CASE WHEN regexp_full_match({text},
     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?Z?)?')
+    AND substr({text}, 1, 4) <> '0000'
   THEN try_strptime(
     substr({text}, 1, 10) || ' '
     || CASE WHEN length({text}) > 10 THEN substr({text}, 12, 8) ELSE '00:00:00' END

@@ -1,7 +1,7 @@
 """Properties: dedup is idempotent and partition-independent; two parsers of the time rule agree."""
 
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from platelake.functions import parse_event_time
@@ -43,7 +43,8 @@ _texts = st.one_of(
 )
 
 
-@settings(max_examples=3, deadline=None)
+# Each example is a Spark job, so examples are generated but not shrunk.
+@settings(max_examples=3, deadline=None, phases=[Phase.generate])
 @given(st.lists(_texts, min_size=200, max_size=200))
 def test_spark_and_python_parsers_agree(spark, texts):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(

@@ -15,7 +15,7 @@ CASES = [
     ("2025-01-21 24:00:00", None),
     ("", None), ("n/a", None), ("NaT", None), ("1736253808", None),
     ("21/01/2025 10:00:00", None), ("2025-01-21 10:00", None), (" 2025-01-21", None),
-    ("2025-01-21 10:00:00.1234567", None), (None, None),
+    ("2025-01-21 10:00:00.1234567", None), ("0000-01-01 00:00:00", None), (None, None),
 ]
 
 
