@@ -34,7 +34,8 @@ def _files(folder):
     return found
 
 
-def test_refresh_equals_full_rebuild_and_leaves_other_days(spark, sf, scratch):
+def test_refresh_equals_full_rebuild_and_leaves_other_days(spark, data_dir, scratch):
+    sf = f"{data_dir}/sf0.001"
     frames = _ordered_frames(spark, sf)
     total = frames.count()
     k = (2 * total) // 3
@@ -60,7 +61,8 @@ def test_refresh_equals_full_rebuild_and_leaves_other_days(spark, sf, scratch):
         assert ids.distinct().count() == ids.count()
 
 
-def test_stream_lake_survives_restarts(spark, sf, scratch):
+def test_stream_lake_survives_restarts(spark, data_dir, scratch):
+    sf = f"{data_dir}/sf0.001"
     frames = _ordered_frames(spark, sf)
     total = frames.count()
     source = f"{scratch}/arriving"
