@@ -106,6 +106,8 @@ def run(argv: list[str], spark: SparkSession) -> None:
 
 
 def main() -> None:
+    # Parse first so that --help and argument errors never start Spark.
+    _parser().parse_args(sys.argv[1:])
     spark = SparkSession.builder.appName("platelake").getOrCreate()
     try:
         run(sys.argv[1:], spark)
