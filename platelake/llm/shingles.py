@@ -22,11 +22,9 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, kept for the next block."""
     global _powers
     if len(_powers[0]) < size:
-        size = 1 << size.bit_length()
-        _powers = tuple(
-            np.cumprod(np.concatenate([[1], np.full(size - 1, base, np.uint64)]).astype(np.uint64), dtype=np.uint64)
-            for base in (_BASE, pow(_BASE, -1, 2**64))
-        )
+        steps = np.ones((2, 1 << size.bit_length()), np.uint64)
+        steps[:, 1:] = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+        _powers = tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
     return _powers
 
 
@@ -47,7 +45,8 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]]).astype(np.int8)))
     starts, ends = edge[::2], edge[1::2]
     power, inverse = _power_tables(len(raw))
-    sums = np.concatenate([[0], np.cumsum(_BYTES[raw] * power[: len(raw)], dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTES[raw] * power[: len(raw)], dtype=np.uint64, out=sums[1:])
     words = mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
     offsets = np.cumsum([0, *(len(part) + 1 for part in parts)])
     first = np.searchsorted(starts, offsets)
