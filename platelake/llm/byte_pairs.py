@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platelake.llm.common import text_blocks
+
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 6_000_000
@@ -37,8 +39,7 @@ class BytePairs:
     """The vocabulary of a rank file: encodes words of a block together, decodes ids."""
 
     def __init__(self, rank_lines: bytes):
-        pairs = (line.split() for line in rank_lines.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = self.read(rank_lines)
         self.pieces = {rank: token for token, rank in self.ranks.items()}
         self.singles = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         merges = [
@@ -52,6 +53,12 @@ class BytePairs:
         self.words: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
 
+    @staticmethod
+    def read(rank_lines: bytes) -> dict[bytes, int]:
+        """The rank of each token, from lines of a base64 token and its rank."""
+        pairs = (line.split() for line in rank_lines.splitlines() if line)
+        return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which each pair merges, or a value above all ranks."""
         keys = left << 32 | right
@@ -157,16 +164,6 @@ class BytePairs:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def text_blocks(texts: list[str | None], limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts with about ``limit`` characters each."""
-    start = size = 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
-        if size >= limit or k == len(texts) - 1:
-            yield start, k + 1
-            start, size = k + 1, 0
-
-
 def rank_file(path: str | None = None) -> bytes:
     """The multi-language rank file, from ``path`` or the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:

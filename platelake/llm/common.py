@@ -62,6 +62,16 @@ def cell_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
+def text_blocks(texts: list[str | None], limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with about ``limit`` characters each."""
+    start = size = 0
+    for k, text in enumerate(texts):
+        size += len(text or "")
+        if size >= limit or k == len(texts) - 1:
+            yield start, k + 1
+            start, size = k + 1, 0
+
+
 def joined_bytes(column: pa.ChunkedArray) -> bytes:
     """The values of a binary column, one after another."""
     return b"".join(column.to_pylist())

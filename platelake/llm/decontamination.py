@@ -124,21 +124,43 @@ def benchmark_matches(
     out to the tasks in blocks of bounded size, each with a scan of its own.
     """
     source = documents.select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text"))
+    types = source.schema["doc"].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
+    schema = f"`{doc_id}` {types[0]}, `{item_id}` {types[1]}, edits int, match_start int, match_end int"
+    found = source.sparkSession.createDataFrame([], schema)
+    for ids in _item_blocks(benchmark, item_id, text_col, least_chars):
+        found = found.union(source.mapInArrow(_matcher(ids, error_rate, found.columns), schema))
+    return found
+
+
+def without_benchmark(
+    documents: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id",
+    error_rate: float = ERROR_RATE, least_chars: int = LEAST_CHARS,
+) -> DataFrame:
+    """Leave out every document row that holds a benchmark item, judged by its own text."""
+
+    def clean(passages: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col)
+            yield batch.filter(pa.array([not passages.matches(normalised(text.as_py())) for text in texts], pa.bool_()))
+
+    for ids in _item_blocks(benchmark, item_id, text_col, least_chars):
+        documents = documents.mapInArrow(lambda batches, ids=ids: clean(Passages(ids, error_rate), batches), documents.schema)
+    return documents
+
+
+def _item_blocks(benchmark: DataFrame, item_id: str, text_col: str, least_chars: int) -> Iterator[dict[str, list]]:
+    """Item ids by normalised text, in blocks of bounded size."""
     items = benchmark.where(F.length(text_col) >= least_chars).select(
         F.col(item_id).alias("item"), F.col(text_col).alias("text")
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
-    types = source.schema["doc"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
-    schema = f"`{doc_id}` {types[0]}, `{item_id}` {types[1]}, edits int, match_start int, match_end int"
-    found = source.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         ids: dict[str, list] = {}
         for row in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
             if len(text := normalised(row["text"])) >= least_chars:
                 ids.setdefault(text, []).append(row["item"])
-        found = found.union(source.mapInArrow(_matcher(ids, error_rate, found.columns), schema))
-    return found
+        yield ids
 
 
 def _matcher(ids: dict[str, list], error_rate: float, names: list[str]):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from platelake.llm.byte_pairs import text_blocks
+from platelake.llm.common import text_blocks
 
 #: Characters of labelled text per language that the automata are built from.
 SAMPLE_CHARS = 16_000

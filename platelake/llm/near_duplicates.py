@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelake.llm.common import by_cell, cell_groups, dealt_pairs, joined_bytes, written
+from platelake.llm.common import by_cell, cell_groups, dealt_pairs, joined_bytes, text_blocks, written
 from platelake.llm.components import component_roots
 from platelake.llm.shingles import mixed, shingle_sets
 
@@ -87,16 +87,24 @@ def near_duplicates(
     )
 
 
+def without_copies(documents: DataFrame, text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
+    """Keep one row of each near-duplicate group, and every row that is in none.
+
+    Rows are told apart by their place and not by an id, so null and repeated
+    ids do no harm. The first row of a group in storage order stays.
+    """
+    row = next(name for k in range(len(documents.columns) + 1) if (name := f"row_{k}") not in documents.columns)
+    placed = written(documents.withColumn(row, F.monotonically_increasing_id()), "documents")
+    copies = near_duplicates(placed, row, text_col, percent, width).where("not kept").select(row)
+    return placed.join(copies, row, "left_anti").drop(row)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """Ids and texts in blocks of bounded length (a longer single text is a block of its own)."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
-        start = size = 0
-        for k, text in enumerate(texts):
-            size += len(text or "")
-            if size >= BLOCK_CHARS or k == len(texts) - 1:
-                yield batch.column("id").slice(start, k + 1 - start), texts[start : k + 1]
-                start, size = k + 1, 0
+        for start, end in text_blocks(texts, BLOCK_CHARS):
+            yield batch.column("id").slice(start, end - start), texts[start:end]
 
 
 def _node(shingles: np.ndarray) -> bytes:
