@@ -27,9 +27,9 @@ from platelake.llm.common import text_blocks
 
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 2_000_000
 #: Encoded words and stretches that a task keeps for later blocks; when there are more, it starts afresh.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 300_000
 
 _BESIDE = re.compile(r" (?:\s|$)|\s ")
 _NEVER = np.iinfo(np.int64).max

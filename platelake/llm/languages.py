@@ -80,7 +80,7 @@ class Languages:
             fresh[symbol] = 2 * state + 1
         table = np.tile(fresh, (len(links), 1))
         for state, next_states in enumerate(moves):
-            if next_states:
+            if state and next_states:
                 table[state, list(next_states)] = 2 * np.fromiter(next_states.values(), np.int32)
         return table.ravel()
 
@@ -106,15 +106,15 @@ class Languages:
         owner = np.repeat(np.arange(len(texts)), pieces)[order]
         for language, table in enumerate(self.tables):
             state = np.zeros(lanes, np.int32)
-            ended = np.ones(lanes, np.int32)
+            begun = np.zeros(lanes, np.int32)
             for step in range(PIECE):
                 n = active[step]
                 if not n:
                     break
                 at = table.take((state[:n] >> 1) * self.width + steps[step, :n])
-                ended[:n] += at & 1
+                begun[:n] += at & 1
                 state[:n] = at
-            counts[:, language] = np.bincount(owner, ended - 1, len(texts))
+            counts[:, language] = np.bincount(owner, begun, len(texts))
         return counts, sizes
 
     def _codes(self, text: str) -> np.ndarray:
