@@ -18,9 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: date, optional time with optional fraction and Z.
+# The end is \z, because $ would also accept a line break after the text.
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?Z?)?$"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?Z?)?\z"
 )
 
 

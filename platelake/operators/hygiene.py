@@ -31,8 +31,7 @@ def frame_checks(frames: DataFrame) -> DataFrame:
     return grouped.withColumn("problems", problems)
 
 
-# Copies of one row regenerated by a single task before large groups are
-# split across tasks.
+# Most copies of one row that a single task regenerates.
 COPIES_PER_TASK = 100_000
 
 
@@ -41,24 +40,20 @@ def quarantine_frames(frames: DataFrame) -> DataFrame:
 
     Of each group of identical rows one copy is kept; the others are
     'repeat'. Copies are regenerated from the per-row count, so the output
-    holds exactly one row per offending input row. A group with more than
-    ``COPIES_PER_TASK`` copies is cut into chunks that are rebalanced across
-    tasks before expanding, so one row repeated by a large share of the
-    input is not written by a single task.
+    holds exactly one row per offending input row. Every group is cut into
+    chunks of at most ``COPIES_PER_TASK`` copies, which are rebalanced across
+    tasks before expanding, so one row repeated by a large share of the input
+    is not written by a single task.
     """
     checked = frame_checks(frames).where((F.size("problems") > 0) | (F.col("copies") > 1))
-    small = checked.where(F.col("copies") <= COPIES_PER_TASK).select(
-        "*", F.lit(1).alias("lo"), F.col("copies").alias("hi"))
     chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_PER_TASK)))
-    large = (
-        checked.where(F.col("copies") > COPIES_PER_TASK)
-        .select("*", chunk.alias("chunk"))
+    ranges = (
+        checked.select("*", chunk.alias("chunk"))
         .select(*checked.columns,
                 (F.col("chunk") * COPIES_PER_TASK + 1).alias("lo"),
                 F.least(F.col("copies"), (F.col("chunk") + 1) * COPIES_PER_TASK).alias("hi"))
         .hint("rebalance")
     )
-    ranges = small.unionByName(large)
     copies = ranges.select("*", F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("copy"))
     reasons = F.array_sort(F.when(F.col("copy") > 1, F.array_append("problems", F.lit("repeat")))
                            .otherwise(F.col("problems")))
@@ -77,14 +72,18 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(*cols: str):
-    """A 96-bit fingerprint of whole (nested) values: xxhash64 and murmur3 side by side.
+    """A 96-bit fingerprint of whole (nested) values: xxhash64 and murmur3 of their JSON text.
+
+    The hash functions skip nulls inside nested values, so they cannot tell
+    null from an empty list; the JSON text, with its nulls written out, can.
 
     Distinct counts over fingerprints shuffle 12 bytes per row instead of the
     nested row. Two different rows of one group share a fingerprint with
     probability about n^2 / 2^97 for a group of n distinct rows (below 1e-7
     even for 10^11 rows).
     """
-    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.struct(F.xxhash64(text).alias("h64"), F.hash(text).alias("h32"))
 
 
 def frame_id_collisions(frames: DataFrame) -> DataFrame:

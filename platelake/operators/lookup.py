@@ -40,11 +40,12 @@ from platelake.operators.frames import event_time_sql
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LOOKUP_TABLES
 
 DEFAULT_LIMIT = 100
-_DIGITS = re.compile(r"^[0-9]+$")
+_DIGITS = re.compile(r"[0-9]+")
+_LARGEST_LIMIT = 2**31 - 1
 _NUMERIC = ("bigint", "int", "double")
 # Accepted event-time text for a createDateTime filter (same rule as parsing).
 _TIME_TEXT = re.compile(
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?Z?)?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?Z?)?\Z"
 )
 
 
@@ -109,7 +110,7 @@ def validate_request(
         n = limit
     elif isinstance(limit, float) and math.isfinite(limit) and limit.is_integer() and limit >= 0:
         n = int(limit)
-    elif isinstance(limit, str) and _DIGITS.match(limit):
+    elif isinstance(limit, str) and _DIGITS.fullmatch(limit):
         n = int(limit)
     else:
         raise LookupError_("bad_limit", f"invalid limit {limit!r}")
@@ -137,10 +138,14 @@ def filter_equals(df: DataFrame, terms: list[tuple[str, str, object]]) -> DataFr
 
 
 def limit_rows(df: DataFrame, n: int = DEFAULT_LIMIT, order_by: list[str] | None = None) -> DataFrame:
-    """At most ``n`` rows; ordered first when ``order_by`` is given (a top-k, not a full sort)."""
+    """At most ``n`` rows; ordered first when ``order_by`` is given (a top-k, not a full sort).
+
+    Spark counts limits in 32 bits. A larger limit is more than any client can
+    take, and leaves the result as it is.
+    """
     if order_by:
         df = df.orderBy(*order_by)
-    return df.limit(n)
+    return df.limit(n) if n <= _LARGEST_LIMIT else df
 
 
 def to_json_records(df: DataFrame) -> DataFrame:
@@ -200,7 +205,9 @@ def classify_requests(requests: DataFrame, columns: Mapping[str, list[tuple[str,
     """
     columns = columns or LAKE_COLUMNS
     reqs = requests.dropDuplicates(["request_id"])
-    v = F.try_parse_json("body")
+    # As the only element of a list, a body cannot hide a second value or other text behind the first.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    v = F.when(F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1, F.try_variant_get(listed, "$[0]", "variant"))
     body_type = F.schema_of_variant(v)
     tv = F.try_variant_get(v, "$.table_name", "variant")
     table = F.try_variant_get(tv, "$", "string")
@@ -222,14 +229,17 @@ def classify_requests(requests: DataFrame, columns: Mapping[str, list[tuple[str,
         )
 
     l_type = F.schema_of_variant(lv)
-    l_num = F.try_variant_get(lv, "$", "decimal(38,6)")
+    l_num = F.try_variant_get(lv, "$", "double")
     l_text = F.try_variant_get(lv, "$", "string")
     limit_ok = (
-        (_is_numeric_type(l_type) & (l_num >= 0) & (l_num == F.floor(l_num)))
-        | ((l_type == "STRING") & l_text.rlike(r"^[0-9]+$"))
+        (_is_numeric_type(l_type) & (l_num >= 0) & (l_num % 1 == 0))
+        | ((l_type == "STRING") & l_text.rlike(r"^[0-9]+\z"))
     )
     limit_value = F.when(lv.isNull(), F.lit(DEFAULT_LIMIT).cast("decimal(38,0)")).otherwise(
-        F.coalesce(F.try_variant_get(lv, "$", "decimal(38,0)"), l_text.try_cast("decimal(38,0)"))
+        F.coalesce(
+            F.try_variant_get(lv, "$", "decimal(38,0)"), l_text.try_cast("decimal(38,0)"),
+            F.when(limit_ok, F.lit("9" * 38).cast("decimal(38,0)")),  # larger than any table
+        )
     )
     reason = (
         F.when(v.isNull() | ~body_type.startswith("OBJECT"), F.lit("bad_body"))
@@ -271,11 +281,6 @@ def _key_is(name: str):
     return lambda k: F.lower(k) == name.lower()
 
 
-# Above this many accepted requests per table the requested values are joined
-# by shuffle instead of being broadcast to every task.
-BROADCAST_REQUESTS = 100_000
-
-
 def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
                  columns: Mapping[str, list[tuple[str, str]]] | None = None) -> DataFrame:
     """(request_id, matches) for accepted requests against the lake tables.
@@ -285,22 +290,20 @@ def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
     semi-joined with the distinct requested value tuples. Only matching rows
     reach the aggregate, so the shuffle is proportional to the matches, not
     to the table times the shapes. The shapes and request counts are
-    collected in one small job (a few column-name sets); the requested
-    values are broadcast only when that count bounds their size.
+    collected in one small job (a few column-name sets). How the requested
+    values are joined is left to Spark, which knows their measured size.
     """
     columns = columns or LAKE_COLUMNS
     shape_rows = accepted.groupBy(
         "table_name",
         F.array_sort(F.array_distinct(F.transform(F.map_keys("filters"), F.lower))).alias("keys"),
-    ).agg(F.count(F.lit(1)).alias("requests")).collect()
+    ).count().collect()
     shapes_by_table: dict[str, set[int]] = {}
-    requests_by_table: dict[str, int] = {}
     for row in shape_rows:
         names = [c.lower() for c, _ in columns[row["table_name"]]]
         keys = set(row["keys"])
         gid = sum(1 << i for i, c in enumerate(names) if c in keys)
         shapes_by_table.setdefault(row["table_name"], set()).add(gid)
-        requests_by_table[row["table_name"]] = requests_by_table.get(row["table_name"], 0) + row["requests"]
     parts = []
     for table, shapes in shapes_by_table.items():
         cols = columns[table]
@@ -319,8 +322,6 @@ def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
         shaped = reqs.select("request_id", gid.cast("bigint").alias("gid"), impossible_any.alias("impossible"), *typed)
         keys = ["gid"] + [f"v{i}" for i in range(n)]
         wanted = shaped.where(~F.col("impossible")).select(*keys).distinct()
-        if requests_by_table[table] <= BROADCAST_REQUESTS:
-            wanted = F.broadcast(wanted)
         source = tables[table].select(*[F.col(c).alias(f"v{i}") for i, (c, _) in enumerate(cols)])
         types = {f"v{i}": source.schema[f"v{i}"].dataType for i in range(n)}
         variants = [
@@ -351,7 +352,12 @@ def match_counts(accepted: DataFrame, tables: Mapping[str, DataFrame],
 def serve_requests(requests: DataFrame, tables: Mapping[str, DataFrame],
                    columns: Mapping[str, list[tuple[str, str]]] | None = None) -> DataFrame:
     """Replay a request log: (request_id, status, reason, rows_returned) per distinct request."""
-    classified = classify_requests(requests, columns)
+    return answer_requests(classify_requests(requests, columns), tables, columns)
+
+
+def answer_requests(classified: DataFrame, tables: Mapping[str, DataFrame],
+                    columns: Mapping[str, list[tuple[str, str]]] | None = None) -> DataFrame:
+    """Answer classified requests; each table reads them again, so a stored copy saves most of the work."""
     accepted = classified.where(F.col("reason").isNull())
     counts = match_counts(accepted, tables, columns)
     rows = F.least(F.col("limit"), F.col("matches").cast("decimal(38,0)")).cast("bigint")

@@ -274,9 +274,16 @@ def lookup_plates_by_country(spark: SparkSession, source: str, country: str = "F
 
 
 def serve_lookup_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Replay the request log; rejected requests are also written, with their reasons."""
     columns = lu.lake_columns_map(read_source(spark, source, "lake_columns"))
     lake = {t: tb.public_columns(df, t) for t, df in _in_memory_lake(spark, source).items()}
-    return lu.serve_requests(read_source(spark, source, "lookup_requests"), lake, columns)
+    out = fresh_folder(spark, "requests")
+    lu.classify_requests(read_source(spark, source, "lookup_requests"), columns).write.parquet(f"{out}/classified")
+    classified = spark.read.parquet(f"{out}/classified")
+    classified.where(F.col("reason").isNotNull()).select("request_id", "client_id", "received_at", "body", "reason").write.parquet(
+        f"{out}/rejected"
+    )
+    return lu.answer_requests(classified, lake, columns)
 
 
 def lookup_usage_daily(spark: SparkSession, source: str) -> DataFrame:

@@ -128,11 +128,13 @@ def as_text_columns(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Persist a result as a headed CSV file set; nulls become empty fields."""
-    as_text_columns(df).write.mode("overwrite").option("header", True).csv(path)
+    """Persist a result as a headed CSV file set; nulls become empty fields, texts stay as they are."""
+    as_text_columns(df).write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"'
+    ).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headed CSV file set back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(header=True, multiLine=True, nullValue="\u0001", escape='"').csv(path)

@@ -21,7 +21,7 @@ a batch spread over more than 2048 tasks fails loudly instead of reusing ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platelake.operators.frames import explode_detections
@@ -33,7 +33,8 @@ from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES, staging_sche
 from platelake.sources.lake import read_table, table_path
 
 BATCH = "batch_id"
-_ID_BITS = 44
+# Rows that a batch may have, as a power of two; this leaves ids for eight million batches.
+_ID_BITS = 40
 
 _FACTS = {
     "bodyStyle": body_style_rows,
@@ -44,11 +45,21 @@ _FACTS = {
 
 
 def _with_batch_id(df: DataFrame, table: str, batch_id: int) -> DataFrame:
-    mono = F.monotonically_increasing_id()
-    ident = F.when(mono >= F.lit(1 << _ID_BITS), F.raise_error(F.lit("micro-batch too wide for id space"))) \
-        .otherwise(F.lit(batch_id).cast("bigint") * F.lit(1 << _ID_BITS) + mono)
+    """Number the rows of a batch without gaps, in a range of ids that only this batch uses.
+
+    A batch that is processed again gets the same range and replaces its own
+    rows. Rows are counted per task first, so any number of tasks will do.
+    ``df`` has to be persisted, or its tasks could change between the two uses.
+    """
     cols = [c for c, _ in LAKE_COLUMNS[table]]
-    return df.select(ident.alias(cols[0]), *cols[1:], EVENT_DATE, F.lit(batch_id).cast("bigint").alias(BATCH))
+    tasks = df.groupBy(F.spark_partition_id().alias("_task")).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per task.
+    starts = F.broadcast(tasks.select("_task", F.coalesce(before, F.lit(0)).alias("_start")))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = df.withColumns({"_task": F.spark_partition_id(), "_place": place}).join(starts, "_task")
+    ident = F.lit(batch_id << _ID_BITS) + F.col("_start") + F.col("_place")
+    return numbered.select(ident.alias(cols[0]), *cols[1:], EVENT_DATE, F.lit(batch_id).cast("bigint").alias(BATCH))
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
@@ -60,6 +71,14 @@ def _write_batch(df: DataFrame, path: str) -> None:
     )
 
 
+def _write_numbered(rows: DataFrame, root: str, table: str, batch_id: int) -> None:
+    rows.persist()
+    try:
+        _write_batch(_with_batch_id(rows, table, batch_id), table_path(root, table))
+    finally:
+        rows.unpersist()
+
+
 def staged_frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged frame files arriving in ``source``, oldest first."""
     reader = spark.readStream.schema(staging_schema()).option("maxFileAge", "36500d")
@@ -81,7 +100,7 @@ def stream_facts(spark: SparkSession, source: str, root: str, checkpoint: str,
         batch.persist()
         try:
             for table, rows in _FACTS.items():
-                _write_batch(_with_batch_id(rows(batch), table, batch_id), table_path(root, table))
+                _write_numbered(rows(batch), root, table, batch_id)
         finally:
             batch.unpersist()
 
@@ -106,7 +125,7 @@ def stream_deduplicated(spark: SparkSession, source: str, root: str, checkpoint:
         raise ValueError(f"{table} is not deduplicated")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_with_batch_id(batch, table, batch_id), table_path(root, table))
+        _write_numbered(batch, root, table, batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{table}")
     _start(writer, trigger_once)
