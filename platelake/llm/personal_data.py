@@ -132,11 +132,12 @@ def learn_tagger(documents: DataFrame, text_col: str = "text", windows: int = SA
     found = documents.select(F.col(text_col).alias("text")).mapInArrow(
         _examples, "kind string, before string, found string, after string"
     )
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("rank", "before", "found", "after"))
-    limit = F.when(F.col("kind") == "text", windows * len(KINDS)).otherwise(windows)
+    # Ordinary text has as many groups as there are kinds. Spark cuts small groups down before it shuffles them.
+    group = F.when(F.col("kind") == "text", F.pmod("rank", F.lit(len(KINDS))).cast("string")).otherwise(F.col("kind"))
+    place = F.row_number().over(Window.partitionBy("group").orderBy("rank", "before", "found", "after"))
     rows = (
-        found.withColumn("rank", F.xxhash64("before", "found", "after")).withColumn("place", place)
-        .where((F.col("place") <= windows * len(KINDS)) & (F.col("place") <= limit)).orderBy("kind", "place").collect()
+        found.withColumn("rank", F.xxhash64("before", "found", "after")).withColumn("group", group)
+        .withColumn("place", place).where(F.col("place") <= windows).orderBy("group", "place").collect()
     )
     if not any(row["kind"] != "text" for row in rows):
         return None
