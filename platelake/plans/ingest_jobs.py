@@ -6,6 +6,8 @@ output folders chosen by the caller.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from platelake.schema import EVENT_DATE, FRAME_SCHEMA, LAKE_TABLES
 from platelake.sources import lake as lk
 from platelake.sources import logs as lg
 
+_log = logging.getLogger(__name__)
+
 
 def land(spark: SparkSession, root: str, dest: str) -> DataFrame:
     """Write the raw-zone table (key, source_path, length, content) and return it read back."""
@@ -30,14 +34,15 @@ def land(spark: SparkSession, root: str, dest: str) -> DataFrame:
 def stage_logs(spark: SparkSession, root: str, staging: str, quarantine: str) -> DataFrame:
     """Parse log files and write them as nested staging Parquet partitioned by event date.
 
-    Files that do not parse are written to ``quarantine`` (path and length)
-    instead. Re-sent files are staged again; nothing is deduplicated here.
+    The paths of files that do not parse are written to ``quarantine`` instead,
+    and their number is logged. Re-sent files are staged again; nothing is deduplicated here.
     Returns the staged frames as read back: frame_id, timestamp, plate_count,
     event_date.
     """
     logs = lg.read_logs(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         logs.where(F.col("corrupt")).select("path").write.mode("overwrite").parquet(quarantine)
+        _log.info("%d corrupt log files set aside in %s", spark.read.schema("path string").parquet(quarantine).count(), quarantine)
         frames = logs.where(~F.col("corrupt")).select(*[f.name for f in FRAME_SCHEMA.fields])
         lake_jobs.stage_frames(frames, staging)
     finally:
@@ -56,7 +61,7 @@ def prototype_views(spark: SparkSession, root: str, dest: str) -> DataFrame:
 
     Returns each view's row count as read back.
     """
-    frames = lg.read_logs(spark, root, drop_malformed=True)
+    frames = lg.read_logs(spark, root).where(~F.col("corrupt"))
     det = explode_detections(frames.select(*[f.name for f in FRAME_SCHEMA.fields]))
     det = det.persist(StorageLevel.MEMORY_AND_DISK)
     try:

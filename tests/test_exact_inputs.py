@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time
 from platelake.operators import hygiene, lookup
+from platelake.plans import ingest_jobs
 from platelake.schema import FRAME_SCHEMA
 from platelake.sources import lake, logs
+from platelake.streaming import ingest
 from platelake.streaming.lake import _with_batch_id
 
 
@@ -32,6 +34,37 @@ def test_a_file_deleted_after_listing_is_not_landed(spark, scratch):
     assert [r["source_path"] for r in landed.collect()] == ["a.json"]
 
 
+def test_a_wrongly_typed_value_costs_only_itself(spark, scratch):
+    plate = '{"text": "AB1", "confidences": ["99.1"], "warpedBox": [1, 2]}'
+    files = {
+        "typed.json": f'{{"frame_id": 1, "plates": [{plate}], "timestamp": "2025-01-07"}}',
+        "more.json": f'{{"frame_id": "x", "plates": [{plate}, {plate}], "timestamp": "2025-01-07"}} {{"frame_id": 9}}',
+        "cut.json": f'{{"frame_id": 3, "plates": [{plate}], "timestamp": "2025-01',
+        "cut-early.json": f'{{"frame_id": 4, "plates": [{plate}',
+        "number.json": "5",
+    }
+    os.makedirs(f"{scratch}/in")
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w") as file:
+            file.write(text)
+    read = {r["path"]: r for r in logs.read_logs(spark, f"{scratch}/in").collect()}
+    assert {name for name, row in read.items() if row["corrupt"]} == {"cut.json", "cut-early.json", "number.json"}
+    kept = read["typed.json"]
+    assert (kept["frame_id"], kept["timestamp"], kept["plates"][0]["text"]) == (1, "2025-01-07", "AB1")
+    assert kept["plates"][0]["confidences"] is None and kept["plates"][0]["warpedBox"] == [1, 2]
+
+    expected = {(1, 1), (None, 2)}
+    staged = ingest_jobs.stage_logs(spark, f"{scratch}/in", f"{scratch}/staged", f"{scratch}/aside")
+    assert {(r["frame_id"], r["plate_count"]) for r in staged.collect()} == expected
+    assert spark.read.parquet(f"{scratch}/aside").count() == 3
+    streamed = ingest.stream_logs(spark, f"{scratch}/in", f"{scratch}/flow", f"{scratch}/flow-aside", f"{scratch}/progress")
+    assert {(r["frame_id"], r["plate_count"]) for r in streamed.collect()} == expected
+    raw = ingest_jobs.land(spark, f"{scratch}/in", f"{scratch}/raw")
+    ingest_jobs.stage_raw_zone(raw, f"{scratch}/raw-staged", f"{scratch}/raw-aside")
+    again = ingest_jobs.staged_summary(lake.read_staging(spark, f"{scratch}/raw-staged"))
+    assert {(r["frame_id"], r["plate_count"]) for r in again.collect()} == expected
+
+
 def test_exported_texts_come_back_unchanged(spark, scratch):
     texts = [" outer ", 'quote " and ""', "back\\slash", 'both \\"', "line\nbreak", "", None, "comma, semicolon;", "null"]
     lake.export_csv(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), f"{scratch}/out")
