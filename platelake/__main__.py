@@ -15,6 +15,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from platelake.operators import lookup
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="platelake", description=__doc__.splitlines()[0])
@@ -47,6 +49,17 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--lake", required=True)
     s.add_argument("--database", required=True)
 
+    s = sub.add_parser("lookup", help="show the rows of one lake table that match a filter, as JSON records")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--filters", help='JSON object of column values, such as {"countryName": "France"}')
+    s.add_argument("--limit", default=str(lookup.DEFAULT_LIMIT))
+    s.add_argument("--csv", help="folder to write the rows to as CSV instead of showing them")
+
+    s = sub.add_parser("report", help="write the daily quality report of a lake")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--out", required=True)
+
     s = sub.add_parser("serve", help="replay a lookup request log against the lake")
     s.add_argument("--requests", required=True, help="Parquet request log (request_id, body, ...)")
     s.add_argument("--lake", required=True)
@@ -68,7 +81,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(argv: list[str], spark: SparkSession) -> None:
-    from platelake.operators import lookup as lu
     from platelake.operators import quality as q
     from platelake.plans import ingest_jobs, lake_jobs
     from platelake.schema import FRAME_SCHEMA
@@ -94,8 +106,18 @@ def run(argv: list[str], spark: SparkSession) -> None:
         spark.read.parquet(args.out).show(truncate=False)
     elif args.job == "register":
         lk.register_tables(spark, args.lake, args.database).show()
+    elif args.job == "lookup":
+        rows = lookup.lookup(lk.read_lake(spark, args.lake), args.table, args.filters, args.limit, as_json=not args.csv)
+        if args.csv:
+            lk.export_csv(rows, args.csv)
+        else:
+            for row in rows.toLocalIterator():
+                print(row["record"])
+    elif args.job == "report":
+        q.daily_quality_report(lk.read_lake(spark, args.lake)).write.mode("overwrite").parquet(args.out)
+        spark.read.parquet(args.out).orderBy("event_date").show()
     elif args.job == "serve":
-        served = lu.serve_requests(spark.read.parquet(args.requests), lk.read_lake(spark, args.lake))
+        served = lookup.serve_requests(spark.read.parquet(args.requests), lk.read_lake(spark, args.lake))
         served.write.mode("overwrite").parquet(args.out)
         spark.read.parquet(args.out).groupBy("status", "reason").count().show()
     elif args.job == "stream-logs":

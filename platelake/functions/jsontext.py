@@ -1,21 +1,18 @@
-"""Small JSON helpers that Spark's built-in JSON functions cannot express.
-
-Spark's JSON reader takes the first object of a document and silently
-ignores anything after it; it cannot say *whether* more text followed, nor
-list which field paths and value types a document holds. These two Pandas
-UDFs answer exactly that, one Arrow batch at a time, and return plain text
-for Spark to parse or aggregate further. They are per-file helpers - all
-grouping and counting stays in Spark.
+"""JSON texts of whole files: do they begin with a complete object, and does more follow?
+
+Only the first object of a file counts, and Spark's JSON functions read just
+that. Listing the field paths and value types of an object is the one thing
+they cannot do, so a Pandas UDF does it, one Arrow batch at a time.
 """
 
 from __future__ import annotations
 
 import json
-
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,43 +20,44 @@ from pyspark.sql import types as T
 # installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def file_text(content: Column) -> Column:
+    """A file's bytes as text without a byte order mark; null when they are not UTF-8."""
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), "^\ufeff", "")
 
-def split_first_object(content: bytes | None) -> tuple[str | None, str | None]:
-    """(status, first_object_text) for one file's bytes.
 
-    status is 'unreadable' (null content), 'empty' (zero bytes), 'invalid'
-    (not UTF-8 text starting with one complete JSON object), 'extra_content'
-    (more non-blank text follows the first object) or 'ok'.
+def begins_with_object(text: Column) -> Column:
+    """Whether a text begins with one complete JSON object, whatever its fields."""
+    return F.from_json(text, "map<string,string>", _STRICT).isNotNull()
+
+
+def _stands_alone(text: Column) -> Column:
+    """Whether nothing but blanks follows the first value of a text.
+
+    The text goes into a list before its own digest, which it cannot hold
+    itself. Anything after the first value breaks or lengthens that list.
     """
-    if content is None:
-        return "unreadable", None
-    if len(content) == 0:
-        return "empty", None
-    try:
-        text = bytes(content).decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return "invalid", None
-    start = len(text) - len(text.lstrip())
-    try:
-        obj, end = json.JSONDecoder().raw_decode(text, start)
-    except ValueError:
-        return "invalid", None
-    if not isinstance(obj, dict):
-        return "invalid", None
-    first = text[start:end]
-    if text[end:].strip():
-        return "extra_content", first
-    return "ok", first
+    digest = F.md5(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(listed) == 2) & (F.get(listed, 1) == digest), F.lit(False))
 
 
-@F.pandas_udf(T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("first_object", T.StringType()),
-]))
-def first_json_object(content: pd.Series) -> pd.DataFrame:
-    """Pandas UDF over a binary column: status and text of the first JSON object."""
-    pairs = [split_first_object(c) for c in content]
-    return pd.DataFrame(pairs, columns=["status", "first_object"])
+def file_status(content: Column) -> Column:
+    """'unreadable' (null), 'empty', 'invalid', 'extra_content' or 'ok' for a file's bytes.
+
+    A file is invalid when it is not UTF-8 text that begins with one complete
+    JSON object, and has extra content when more non-blank text follows it.
+    """
+    text = file_text(content)
+    return (
+        F.when(content.isNull(), "unreadable")
+        .when(F.length(content) == 0, "empty")
+        .when(~begins_with_object(text), "invalid")
+        .when(~_stands_alone(text), "extra_content")
+        .otherwise("ok")
+    )
 
 
 class _Int(int):
@@ -94,17 +92,22 @@ class _Obj(list):
     pass
 
 
-def field_types(text: str | None) -> list[str]:
-    """Distinct 'path<TAB>type' entries of one JSON object (paths like plates[].car.warpedBox[])."""
-    if text is None:
+def field_types(text: str | None) -> list[tuple[str, str]]:
+    """Distinct (path, type) of the JSON object a text begins with (paths like plates[].car.warpedBox[]).
+
+    A text without a complete object at its start has none.
+    """
+    decoder = json.JSONDecoder(parse_int=lambda s: _Int(int(s)), object_pairs_hook=_Obj)
+    try:
+        doc, _ = decoder.raw_decode((text or "").lstrip())
+    except ValueError:
         return []
-    doc = json.loads(text, parse_int=lambda s: _Int(int(s)), object_pairs_hook=_Obj)
-    seen: set[str] = set()
-    stack = [(doc, "")]
+    seen: set[tuple[str, str]] = set()
+    stack = [(doc, "")] if _is_object(doc) else []
     while stack:
         value, path = stack.pop()
         if path:
-            seen.add(f"{path}\t{_type_of(value)}")
+            seen.add((path, _type_of(value)))
         if _is_object(value):
             for key, child in value:
                 stack.append((child, f"{path}.{key}" if path else key))
@@ -114,7 +117,7 @@ def field_types(text: str | None) -> list[str]:
     return sorted(seen)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
+@F.pandas_udf(T.ArrayType(T.StructType().add("field_path", T.StringType()).add("json_type", T.StringType())))
 def json_field_types(text: pd.Series) -> pd.Series:
-    """Pandas UDF: distinct 'path<TAB>type' entries per JSON object text."""
-    return pd.Series([field_types(t) for t in text])
+    """Pandas UDF: distinct field paths and types per text."""
+    return pd.Series([[{"field_path": p, "json_type": t} for p, t in field_types(x)] for x in text])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time, utc_date
-from platelake.functions.jsontext import first_json_object, json_field_types
+from platelake.functions.jsontext import begins_with_object, file_status, file_text, json_field_types
 from platelake.schema import FRAME_SCHEMA
 from platelake.sources.logs import landing_key
 
@@ -19,25 +19,15 @@ from platelake.sources.logs import landing_key
 CAMERA_PATTERN = r"^recognizer_logs/(?:resend/)?([^/]+)/"
 
 
-def with_first_object(logs: DataFrame) -> DataFrame:
-    """Adds ``status`` and ``first_object`` (text of the file's first JSON object)."""
-    return logs.withColumn("_first", first_json_object(F.col("content"))).select(
-        "*", F.col("_first.status").alias("status"), F.col("_first.first_object").alias("first_object")
-    ).drop("_first")
-
-
 def parsed_frames(logs: DataFrame) -> DataFrame:
-    """Files whose first object parses, with that object read as a frame (``frame``)."""
-    return with_first_object(logs).where(F.col("status").isin("ok", "extra_content")).withColumn(
-        "frame", F.from_json("first_object", FRAME_SCHEMA)
-    )
+    """Files that begin with a complete object, with that object read as a frame (``frame``)."""
+    text = file_text(F.col("content"))
+    return logs.where(begins_with_object(text)).withColumn("frame", F.from_json(text, FRAME_SCHEMA))
 
 
 def corrupt_log_files(logs: DataFrame) -> DataFrame:
     """Files that cannot be staged: unreadable, empty, invalid, or with extra content after the object."""
-    return with_first_object(logs).where(F.col("status") != "ok").select(
-        "path", "length", F.col("status").alias("problem")
-    )
+    return logs.select("path", "length", file_status(F.col("content")).alias("problem")).where(F.col("problem") != "ok")
 
 
 def duplicate_log_files(logs: DataFrame) -> DataFrame:
@@ -72,13 +62,8 @@ def basename_collisions(logs: DataFrame) -> DataFrame:
 
 def schema_drift_report(logs: DataFrame) -> DataFrame:
     """Field paths and JSON value types seen in the files' first objects, and since when."""
-    entries = with_first_object(logs).where(F.col("status").isin("ok", "extra_content")).select(
-        "path", "modified_at", F.explode(json_field_types(F.col("first_object"))).alias("entry")
-    )
-    parts = F.split("entry", "\t")
-    return entries.select(
-        parts[0].alias("field_path"), parts[1].alias("json_type"), "path", "modified_at"
-    ).groupBy("field_path", "json_type").agg(
+    entries = logs.select("modified_at", F.inline(json_field_types(file_text(F.col("content")))))
+    return entries.groupBy("field_path", "json_type").agg(
         F.count(F.lit(1)).alias("files"),
         F.min("modified_at").alias("first_seen"),
     )
@@ -90,12 +75,10 @@ def raw_arrivals_daily(logs: DataFrame) -> DataFrame:
     A file is late when its frame's event time is more than 24 hours before
     it arrived.
     """
-    frames = with_first_object(logs).withColumn(
-        "event_time",
-        F.when(
-            F.col("status").isin("ok", "extra_content"),
-            parse_event_time(F.from_json("first_object", FRAME_SCHEMA)["timestamp"]),
-        ),
+    text = file_text(F.col("content"))
+    raw_time = F.when(begins_with_object(text), F.from_json(text, "timestamp string")["timestamp"])
+    frames = logs.select("path", "modified_at", "length", raw_time.alias("raw_time")).withColumn(
+        "event_time", parse_event_time(F.col("raw_time"))
     )
     late = F.col("event_time") < F.col("modified_at") - F.expr("INTERVAL 24 HOURS")
     return frames.groupBy(
@@ -198,6 +181,39 @@ def vehicle_dwell_sessions(logs: DataFrame, gap_minutes: int = 10) -> DataFrame:
     ).select("camera", "plateText", "session_start", "session_end", "detections")
 
 
+def camera_frame_rate_gaps(logs: DataFrame) -> DataFrame:
+    """Per camera and event date: frames, frames per hour and the longest silence that starts on it.
+
+    A silence lasts until the camera's next later instant, on whatever day
+    that is, so an outage over midnight counts once and at full length. It is
+    null where the date's only instant is the camera's last. Copies of a file
+    from one camera are one frame.
+
+    Skew-safe: silences are found within each hour of a camera first. Only one
+    row per hour is then compared across the hours of a camera.
+    """
+    frames = parsed_frames(logs).select(
+        F.regexp_extract("path", CAMERA_PATTERN, 1).alias("camera"),
+        parse_event_time(F.col("frame.timestamp")).alias("ts"),
+        F.length("content").alias("n"), F.sha2("content", 256).alias("digest"),
+    ).where(F.col("ts").isNotNull()).distinct().select(
+        "camera", F.unix_micros("ts").alias("us"), F.floor(F.unix_seconds("ts") / 3600).alias("hour")
+    )
+    following = F.lead("us").over(Window.partitionBy("camera", "hour").orderBy("us"))
+    hours = frames.withColumn("silence", F.nullif(following - F.col("us"), F.lit(0))).groupBy("camera", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+        F.max("silence").alias("silence"),
+    )
+    next_hour = F.lead("first_us").over(Window.partitionBy("camera").orderBy("hour"))
+    return hours.withColumn("silence", F.greatest("silence", next_hour - F.col("last_us"))).groupBy(
+        "camera", utc_date(F.timestamp_micros("first_us")).alias("event_date")
+    ).agg(
+        F.sum("n").alias("frames"),
+        (F.sum("n") / F.lit(24.0)).alias("frames_per_hour"),
+        (F.max("silence") / F.lit(1e6)).alias("longest_silence_seconds"),
+    )
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 DUPLICATE_LOG_FILES_SQL = """WITH files AS (

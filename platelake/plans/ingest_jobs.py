@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions import list_size
+from platelake.functions.jsontext import file_status, file_text
 from platelake.operators import quality as q
-from platelake.operators import rawzone as rz
 from platelake.operators.frames import explode_detections
 from platelake.operators.views import VIEWS
 from platelake.plans import lake_jobs
@@ -86,13 +86,14 @@ def stage_raw_zone(raw: DataFrame, staging: str, quarantine: str) -> None:
     Files that do not start with one complete object (or are empty) go to
     ``quarantine`` with their problem instead.
     """
-    checked = rz.with_first_object(raw.withColumnRenamed("source_path", "path"))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    content = F.col("content")
+    checked = raw.select(
+        F.col("source_path").alias("path"), "length", file_status(content).alias("problem"), file_text(content).alias("text")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = ~F.col("status").isin("ok", "extra_content")
-        checked.where(bad).select("path", "length", F.col("status").alias("problem")) \
-            .write.mode("overwrite").parquet(quarantine)
-        frames = checked.where(~bad).select(F.from_json("first_object", FRAME_SCHEMA).alias("f")).select("f.*")
+        bad = ~F.col("problem").isin("ok", "extra_content")
+        checked.where(bad).select("path", "length", "problem").write.mode("overwrite").parquet(quarantine)
+        frames = checked.where(~bad).select(F.from_json("text", FRAME_SCHEMA).alias("f")).select("f.*")
         lake_jobs.stage_frames(frames, staging)
     finally:
         checked.unpersist()

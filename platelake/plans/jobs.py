@@ -355,3 +355,7 @@ def late_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
 
 def vehicle_dwell_sessions(spark: SparkSession, source: str) -> DataFrame:
     return rz.vehicle_dwell_sessions(read_source(spark, source, "log_files"))
+
+
+def camera_frame_rate_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return rz.camera_frame_rate_gaps(read_source(spark, source, "log_files"))

@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from platelake.functions.jsontext import field_types, split_first_object
+from platelake.functions.jsontext import field_types, file_status
 from platelake.operators import rawzone as rz
 from platelake.plans import ingest_jobs
 from platelake.sources import logs as lg
+from tests.first_object import split_first_object
 
 GOOD = b'{\n  "frame_id": 1,\n  "timestamp": "2025-01-07 06:04:56",\n  "plates": [{"text": "AB1", "warpedBox": [1, 2]}]\n}'
 FILES = {
@@ -39,20 +40,22 @@ def log_root(scratch):
     return root
 
 
-def test_split_first_object():
-    assert split_first_object(None)[0] == "unreadable"
-    assert split_first_object(b"")[0] == "empty"
-    assert split_first_object(b'{"a": 1')[0] == "invalid"
-    assert split_first_object(b"\xff\xfe")[0] == "invalid"
-    assert split_first_object(b'{"a":1}\n{"a":2}') == ("extra_content", '{"a":1}')
-    assert split_first_object(b' {"a":1} \n') == ("ok", '{"a":1}')
+def test_file_status_agrees_with_plain_python(spark):
+    contents = [
+        None, b"", b" ", b'{"a": 1', b"\xff\xfe", b'{"a":1}\n{"a":2}', b' {"a":1} \n', b"{}", b"[{}]", b"5", b"{'a': 1}", b'{"a":1}] x',
+        b'{"a":1}, {}', b'{"a":1},', b'{"a":"\xff"}', b'\xef\xbb\xbf{"a":1}', b'{"a":[1,{"b":null}],"a":2}', b'{"a":1} xyz', b'{"a":"x\ny"}', b'{"a":01}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(contents)), "n int, content binary")
+    got = dict(rows.select("n", file_status(F.col("content"))).collect())
+    assert {contents[n]: status for n, status in got.items()} == {c: split_first_object(c)[0] for c in contents}
 
 
 def test_field_types():
-    assert field_types('{"a": 1, "b": [1.5, {"c": null}], "d": {"e": true}, "f": 1e3}') == [
-        "a\tinteger", "b\tarray", "b[]\tnumber", "b[]\tobject", "b[].c\tnull", "d\tobject", "d.e\tboolean",
-        "f\tnumber",
+    assert field_types('{"a": 1, "b": [1.5, {"c": null}], "d": {"e\\t": true}, "f": 1e3} {"g": 1}') == [
+        ("a", "integer"), ("b", "array"), ("b[]", "number"), ("b[]", "object"), ("b[].c", "null"), ("d", "object"),
+        ("d.e\t", "boolean"), ("f", "number"),
     ]
+    assert field_types(None) == field_types("[1]") == field_types('{"a": 1') == []
 
 
 def test_land_keeps_bytes_collisions_and_empty_files(spark, log_root):
@@ -114,7 +117,6 @@ def test_plate_reading_quality_matches_brute_force(spark, sf):
     import json
     import re
 
-    from platelake.functions.jsontext import split_first_object
     from platelake.operators.lookup import _parse_time_text
 
     logs = spark.read.parquet(f"{sf}/log_files.parquet")
@@ -147,7 +149,6 @@ def test_late_arrival_lag_matches_brute_force(spark, sf):
     import math
     import re
 
-    from platelake.functions.jsontext import split_first_object
     from platelake.operators.lookup import _parse_time_text
 
     logs = spark.read.parquet(f"{sf}/log_files.parquet")
@@ -180,7 +181,6 @@ def test_dwell_sessions_match_brute_force(spark, sf):
     import json
     import re
 
-    from platelake.functions.jsontext import split_first_object
     from platelake.operators.lookup import _parse_time_text
 
     logs = spark.read.parquet(f"{sf}/log_files.parquet")
@@ -214,3 +214,41 @@ def test_dwell_sessions_match_brute_force(spark, sf):
         expected.append((camera, text, start, prev, n))
     got = [tuple(r) for r in rz.vehicle_dwell_sessions(logs).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_frame_rate_gaps_match_brute_force(spark, sf):
+    import json
+    import re
+    from itertools import pairwise
+
+    from platelake.operators.lookup import _parse_time_text
+
+    logs = spark.read.parquet(f"{sf}/log_files.parquet")
+    frames = set()
+    for r in logs.collect():
+        status, first = split_first_object(None if r["content"] is None else bytes(r["content"]))
+        ts = json.loads(first).get("timestamp") if first else None
+        when = _parse_time_text(ts) if isinstance(ts, str) else None
+        if when:
+            frames.add((re.match(r"^recognizer_logs/(?:resend/)?([^/]+)/", r["path"]).group(1), when, bytes(r["content"])))
+    expected = {}
+    for camera, when, _ in frames:
+        expected.setdefault((camera, when.date()), [0, None])[0] += 1
+    for (camera, when), (later_camera, later) in pairwise(sorted({f[:2] for f in frames})):
+        if camera == later_camera:
+            row = expected[camera, when.date()]
+            row[1] = max(row[1] or 0, (later - when).total_seconds())
+    got = {(r["camera"], r["event_date"]): r for r in rz.camera_frame_rate_gaps(logs).collect()}
+    assert {k: [r["frames"], r["longest_silence_seconds"]] for k, r in got.items()} == expected
+    assert all(r["frames_per_hour"] == r["frames"] / 24 for r in got.values())
+
+
+def test_reports_parse_files_without_python(spark, sf):
+    logs = spark.read.parquet(f"{sf}/log_files.parquet")
+    reports = (
+        rz.corrupt_log_files, rz.raw_arrivals_daily, rz.plate_reading_quality, rz.late_arrival_lag, rz.vehicle_dwell_sessions,
+        rz.camera_frame_rate_gaps,
+    )
+    for report in reports:
+        plan = report(logs)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Pandas" not in plan, report.__name__
