@@ -30,18 +30,23 @@ def corrupt_log_files(logs: DataFrame) -> DataFrame:
     return logs.select("path", "length", file_status(F.col("content")).alias("problem")).where(F.col("problem") != "ok")
 
 
-def duplicate_log_files(logs: DataFrame) -> DataFrame:
+def file_digests(logs: DataFrame) -> DataFrame:
+    """Path, arrival time, length and SHA-256 of each file that holds any bytes."""
+    return logs.where(F.length("content") > 0).select(
+        "path", "modified_at", F.length("content").alias("n"), F.sha2(F.col("content"), 256).alias("digest")
+    )
+
+
+def duplicate_log_files(files: DataFrame) -> DataFrame:
     """Files repeating the exact bytes of an earlier-arrived file, with that original's path.
 
-    Files are grouped by (length, SHA-256 of the bytes) rather than by the
+    ``files`` are :func:`file_digests`, best written first: they are read
+    twice here, and the contents need not be. Files are grouped by (length, SHA-256 of the bytes) rather than by the
     bytes themselves, so the shuffle carries 40 bytes per file instead of the
     file. The original per group (earliest arrival, then smallest path) is
     found by a partial aggregate, so a content repeated by a large share of
     files still costs one row per map task.
     """
-    files = logs.where(F.col("content").isNotNull() & (F.length("content") > 0)).select(
-        "path", "modified_at", F.length("content").alias("n"), F.sha2(F.col("content"), 256).alias("digest")
-    )
     originals = files.groupBy("n", "digest").agg(
         F.min(F.struct("modified_at", "path")).alias("first"),
         F.count(F.lit(1)).alias("copies"),

@@ -330,7 +330,9 @@ def corrupt_log_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_log_files(spark: SparkSession, source: str) -> DataFrame:
-    return rz.duplicate_log_files(read_source(spark, source, "log_files"))
+    out = fresh_folder(spark, "file-digests")
+    rz.file_digests(read_source(spark, source, "log_files")).write.parquet(out)
+    return rz.duplicate_log_files(spark.read.parquet(out))
 
 
 def basename_collisions(spark: SparkSession, source: str) -> DataFrame:

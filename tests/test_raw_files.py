@@ -104,7 +104,7 @@ def test_raw_zone_reports(spark, log_root):
         "recognizer_logs/cam-2/2025/01/07/IMG_0003.json": "empty",
         "recognizer_logs/cam-2/2025/01/07/IMG_0004.json": "extra_content",
     }
-    dups = rz.duplicate_log_files(landed).collect()
+    dups = rz.duplicate_log_files(rz.file_digests(landed)).collect()
     assert len(dups) == 1 and dups[0]["original_path"] != dups[0]["path"]
     coll = rz.basename_collisions(landed).collect()
     assert [(r["key"], r["files"]) for r in coll] == [("recognizer_logs/IMG_0001.json", 2)]
