@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time
 from platelake.operators import hygiene, lookup
-from platelake.plans import ingest_jobs
+from platelake.plans import ingest_jobs, jobs
 from platelake.schema import FRAME_SCHEMA
 from platelake.sources import lake, logs
 from platelake.streaming import ingest
@@ -110,3 +110,11 @@ def test_batches_of_many_tasks_get_unique_ids(spark):
     first, second = (_with_batch_id(rows, "color", batch).agg(F.count_distinct(names[0]), F.min(names[0]), F.max(names[0])).first() for batch in (0, 1))
     assert tuple(first) == (5_000, 0, 4_999) and tuple(second) == (5_000, 1 << 40, (1 << 40) + 4_999)
     rows.unpersist()
+
+
+def test_country_table_holds_the_first_reading(spark, scratch):
+    readings = [{"name": "France", "state": "Alsace", "code": "FR", "confidence": 98.5}, {"name": "Spain", "state": "x", "code": "ES", "confidence": 1.0}]
+    frame = {"frame_id": 7, "plates": [{"country": readings}, {"country": []}], "timestamp": "2025-01-07 06:04:56"}
+    spark.createDataFrame([frame], FRAME_SCHEMA).write.parquet(f"{scratch}/frames.parquet")
+    rows = jobs.country_table(spark, scratch).select("frame_id", "country", "countryState", "countryCode", "countryConfidence").collect()
+    assert {tuple(r) for r in rows} == {(7, "France", "Alsace", "FR", 98.5), (7, None, None, None, None)}

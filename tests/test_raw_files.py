@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platelake.functions.jsontext import field_types, file_status
 from platelake.operators import rawzone as rz
+from platelake.operators.quality import expected_lake_columns
 from platelake.plans import ingest_jobs
 from platelake.sources import logs as lg
 from tests.first_object import split_first_object
@@ -252,3 +253,25 @@ def test_reports_parse_files_without_python(spark, sf):
     for report in reports:
         plan = report(logs)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "Pandas" not in plan, report.__name__
+
+
+def test_prototype_views_hold_every_plate(spark, log_root, scratch):
+    views = {r["view_name"]: r["rows"] for r in ingest_jobs.prototype_views(spark, log_root, f"{scratch}/views").collect()}
+    assert len(views) == 8 and set(views.values()) == {4}
+
+
+def test_whole_flow_from_files_to_lake(spark, log_root, scratch):
+    lake = ingest_jobs.end_to_end_lake(spark, log_root, f"{scratch}/work", expected_lake_columns(spark)).collect()
+    assert all(r["passed"] for r in lake)
+    # Two of the files hold the same plate at the same instant, which is one plate row and one car row.
+    assert {r["table_name"]: r["rows"] for r in lake} == {
+        "bodyStyle": 4, "color": 4, "makeModelYear": 4, "country": 4, "plate": 3, "car": 3,
+    }
+
+
+def test_raw_arrivals_count_late_files(spark, log_root):
+    arrived = F.lit("2025-01-08 06:04:56.5").cast("timestamp")
+    landed = lg.land_raw_logs(spark, log_root).select(F.col("source_path").alias("path"), arrived.alias("modified_at"), "length", "content")
+    got = {r["camera"]: (str(r["arrival_date"]), r["files"], r["bytes"], r["late_files"]) for r in rz.raw_arrivals_daily(landed).collect()}
+    sizes = {camera: [len(data) for path, data in FILES.items() if f"/{camera}/" in path] for camera in ("cam-1", "cam-2", "cam-3")}
+    assert got == {c: ("2025-01-08", len(own), sum(own), 2 if c == "cam-1" else 0) for c, own in sizes.items()}
