@@ -150,17 +150,17 @@ def learn_languages(
 ) -> Languages:
     """Build the automata from at most ``chars`` characters of each labelled language.
 
-    The sample takes documents in the order of a hash of their text, so it
-    does not depend on how the table is stored. Rows without text, letters
+    The sample takes the beginnings of documents in the order of a hash, so it
+    does not depend on how the table is stored. Equal beginnings take one
+    place, so copies do not keep other texts out. Rows without text, letters
     or label teach nothing; without any labelled text there are no languages.
     """
     documents = -(-chars // SAMPLE_PER_DOCUMENT) * 2
     texts = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"),
         F.substring(F.col(text_col), 1, SAMPLE_PER_DOCUMENT).alias("text"),
-        F.xxhash64(text_col).alias("rank"),
-    )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "text"))
+    ).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     samples: dict[str, list[str]] = {}
     for row in texts.withColumn("place", place).where(F.col("place") <= documents).orderBy("lang", "place").collect():
         samples.setdefault(row["lang"], []).append(_letters(row["text"]))

@@ -69,6 +69,14 @@ def test_languages_are_learned_from_labelled_text_only(spark):
     assert nothing.predict(["text", None])[0] == ["und", "und"]
 
 
+def test_a_text_with_many_copies_takes_one_place_in_the_sample(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choice("abcdefgh") for _ in range(100)) for _ in range(20)]
+    rows = [("aa", text) for text in texts for _ in range(100)]
+    counts, _ = learn_languages(spark.createDataFrame(rows, "lang string, text string")).phrases(texts)
+    assert counts[:, 0].tolist() == [1] * len(texts)
+
+
 ITEM = "The quick brown fox jumps over the lazy dog while seven wizards brew a potion at dawn."
 
 
