@@ -125,13 +125,14 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_tagger(documents: DataFrame, text_col: str = "text", windows: int = SAMPLE_WINDOWS) -> CharacterTagger | None:
     """Train the tagger on at most ``windows`` labelled windows per kind, and as many again without any find.
 
-    Windows are taken in the order of a hash, from all documents. A kind that
-    the documents do not hold is not learned; without any find there is no
-    tagger, and the patterns work alone.
+    Windows are taken in the order of a hash, from all documents; equal ones
+    take one place, so copies do not keep other examples out. A kind that the
+    documents do not hold is not learned; without any find there is no tagger,
+    and the patterns work alone.
     """
     found = documents.select(F.col(text_col).alias("text")).mapInArrow(
         _examples, "kind string, before string, found string, after string"
-    )
+    ).distinct()
     # Ordinary text has as many groups as there are kinds. Spark cuts small groups down before it shuffles them.
     group = F.when(F.col("kind") == "text", F.pmod("rank", F.lit(len(KINDS))).cast("string")).otherwise(F.col("kind"))
     place = F.row_number().over(Window.partitionBy("group").orderBy("rank", "before", "found", "after"))

@@ -156,6 +156,14 @@ def test_the_tagger_adds_variants_and_keeps_pattern_finds(documents):
     assert clean[0]["text"] == "please call <phone> before noon" and clean[1]["text"] is None and clean[0]["node"] == "clash"
 
 
+def test_copies_of_a_find_train_the_tagger_once(documents, monkeypatch):
+    learned, window = set(), pii._window
+    monkeypatch.setattr(pii, "_window", lambda left, middle, right, tag: learned.add(middle) or window(left, middle, right, tag))
+    numbers = {f"+1 (202) 555-010{k}" for k in range(5)}
+    pii.learn_tagger(documents([(k, f"call {number} today") for number in numbers for k in range(20)]), windows=5)
+    assert numbers <= learned
+
+
 def test_without_finds_there_is_no_tagger(documents):
     assert pii.learn_tagger(documents([(1, "plain words"), (2, None)])) is None
     assert pii.personal_spans(documents([(1, "a@b.cc")]), None).first()["spans"][0]["end"] == 6
