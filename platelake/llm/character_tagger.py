@@ -14,6 +14,8 @@ HIDDEN = 8
 STRIDE, CONTEXT = 512, 24
 WINDOW = STRIDE + 2 * CONTEXT
 LANES = 512
+#: Emission of a class that a place cannot have.
+_NEVER = -1e6
 #: Largest slope that training carries from one character back to the one before.
 _STEEPEST = 0.05
 
@@ -82,11 +84,15 @@ class CharacterTagger:
         """The class of each character of each text.
 
         Long texts are read in overlapping windows; every character takes its
-        class from the window in whose middle part it lies.
+        emissions from the window in whose middle part it lies. The best path
+        then runs through the whole text, across the borders of windows, with
+        ordinary text before and after it.
         """
         codes = [symbols(text) for text in texts]
         owners = [(k, start) for k, code in enumerate(codes) for start in range(0, len(code), STRIDE)]
         tags = [np.zeros(len(code), np.uint8) for code in codes]
+        unsure: list[int] = []
+        held = []
         for first in range(0, len(owners), LANES):
             lanes = owners[first : first + LANES]
             grid = np.zeros((len(lanes), WINDOW), np.uint8)
@@ -94,36 +100,86 @@ class CharacterTagger:
                 low = max(0, start - CONTEXT)
                 part = codes[k][low : start + STRIDE + CONTEXT]
                 row[low - start + CONTEXT :][: len(part)] = part
-            emissions, _ = self._run(np.ascontiguousarray(grid.T))
-            unsure = np.flatnonzero(self._may_leave_text(emissions))
-            if len(unsure):
-                paths = self._best_paths(emissions[..., unsure])
-                for column, lane in enumerate(unsure.tolist()):
-                    k, start = lanes[lane]
-                    part = tags[k][start : start + STRIDE]
-                    part[:] = paths[CONTEXT : CONTEXT + len(part), column]
+            emissions = self._run(np.ascontiguousarray(grid.T))[0][CONTEXT : CONTEXT + STRIDE]
+            for lane, (k, start) in enumerate(lanes):
+                emissions[len(codes[k]) - start :, 1:, lane] = _NEVER
+            found = np.flatnonzero(self._may_leave_text(emissions))
+            if len(found):
+                unsure += (found + first).tolist()
+                held.append(emissions[..., found])
+        follows = [place > 0 and unsure[place - 1] == lane - 1 and owners[lane][1] > 0 for place, lane in enumerate(unsure)]
+        before, last = self._borders(held, follows)
+        done = 0
+        for emissions in held:
+            own = slice(done, done + emissions.shape[2])
+            paths = self._best_paths(emissions, before[own], last[own])
+            for column, lane in enumerate(unsure[own]):
+                k, start = owners[lane]
+                part = tags[k][start : start + STRIDE]
+                part[:] = paths[: len(part), column]
+            done = own.stop
         return tags
 
+    def _borders(self, held: list[np.ndarray], follows: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """The class before each window and its last one on the best path of the text.
+
+        ``follows`` tells which windows continue the one before. The last class
+        is -1 where ordinary text comes next, which leaves it to the window.
+        """
+        moves = self.weights["moves"]
+        before, last = np.zeros(len(follows), np.intp), np.full(len(follows), -1)
+        joined = np.array([*follows, False]) | np.array([*follows[1:], False, False])
+        origins: dict[int, np.ndarray] = {}
+        done = 0
+        for emissions in held:
+            own = np.flatnonzero(joined[done : done + emissions.shape[2]])
+            for place, scores in zip((own + done).tolist(), self._scores_by_entry(emissions[..., own]) if len(own) else ()):
+                if follows[place]:
+                    options = best[:, None] + scores
+                    origins[place], best = options.argmax(0), options.max(0)
+                else:
+                    best = scores[0]
+                best = best - best.max()
+                if place + 1 == len(follows) or not follows[place + 1]:
+                    label = (best + moves[:, 0]).argmax()
+                    while follows[place]:
+                        label = origins.pop(place)[label]
+                        before[place] = last[place - 1] = label
+                        place -= 1
+            done += emissions.shape[2]
+        return before, last
+
+    def _scores_by_entry(self, emissions: np.ndarray) -> np.ndarray:
+        """Best score of each (lane, class before the window, last class)."""
+        moves = self.weights["moves"]
+        emissions = emissions.transpose(0, 2, 1)[:, :, None]
+        score = moves + emissions[0]
+        for step in emissions[1:]:
+            score = (score[..., None] + moves).max(2) + step
+        return score
+
     def _may_leave_text(self, emissions: np.ndarray) -> np.ndarray:
-        """Lanes whose best path may leave class 0; in all others it provably does not."""
+        """Lanes whose best path may leave class 0; in all others it provably does not, whatever lies next to them."""
         moves = self.weights["moves"]
-        stay = max(0.0, float(moves[1:, 1:].max() - moves[0, 0]))
-        visit = max(0.0, float(moves[0, 1:].max() + moves[1:, 0].max() - 2 * moves[0, 0]), float(moves[0, 1:].max() - moves[0, 0]),
-                    float(moves[1:, 0].max() - moves[0, 0]))
+        enter, leave, inside = moves[0, 1:], moves[1:, 0], moves[1:, 1:].max()
+        stay = max(0.0, float(inside - moves[0, 0]))
+        visit = max(0.0, float(enter.max() + leave.max() - 2 * moves[0, 0]), float(np.ptp(enter)), float(np.ptp(leave)),
+                    float(2 * inside - enter.min() - leave.min()) / STRIDE)
         return ((emissions[:, 1:].max(1) - emissions[:, 0]).max(0) > -(stay + visit))
 
-    def _best_paths(self, emissions: np.ndarray) -> np.ndarray:
+    def _best_paths(self, emissions: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Best path of each lane after the class ``before``, to the class ``last`` or, where that is -1, to ordinary text."""
         moves = self.weights["moves"]
         emissions = emissions.transpose(0, 2, 1)
         steps, lanes, labels = emissions.shape
         came = np.zeros((steps, lanes, labels), np.uint8)
-        score = emissions[0]
+        score = moves[before] + emissions[0]
         for t in range(1, steps):
             options = score[:, :, None] + moves
             came[t] = options.argmax(1)
             score = options.max(1) + emissions[t]
         path = np.empty((steps, lanes), np.uint8)
-        path[-1] = score.argmax(1)
+        path[-1] = np.where(last < 0, (score + moves[:, 0]).argmax(1), last)
         for t in range(steps - 1, 0, -1):
             path[t - 1] = came[t, np.arange(lanes), path[t]]
         return path

@@ -6,6 +6,7 @@ import tiktoken
 
 from platelake.llm import personal_data as pii
 from platelake.llm.byte_pairs import SPLIT_PATTERN, BytePairs, encoded, rank_file
+from platelake.llm.character_tagger import SYMBOLS, CharacterTagger, symbols
 from platelake.llm.decontamination import Passages, benchmark_matches, without_benchmark
 from platelake.llm.languages import Languages, identified, learn_languages
 
@@ -164,6 +165,35 @@ def test_copies_of_a_find_train_the_tagger_once(documents, monkeypatch):
     assert numbers <= learned
 
 
+def _best_path(emissions, moves):
+    """Best classes of a whole text, with ordinary text before and after it."""
+    score, came = moves[0] + emissions[0], []
+    for own in emissions[1:]:
+        options = score[:, None] + moves
+        came.append(options.argmax(0))
+        score = options.max(0) + own
+    path = [int((score + moves[:, 0]).argmax())]
+    for origin in reversed(came):
+        path.append(int(origin[path[-1]]))
+    return path[::-1]
+
+
+def test_tags_are_the_best_path_through_the_whole_text(monkeypatch):
+    monkeypatch.setattr("platelake.llm.character_tagger.LANES", 3)
+    draw = np.random.default_rng(6)
+    tagger = CharacterTagger(3)
+    by_code = np.zeros((SYMBOLS, 3), np.float32)
+    by_code[symbols("abcde")] = [[3, 0, 0], [0, 1, 0.9], [0, 0.9, 1], [0, 4, 0], [0, 0, 4]]
+    tagger.weights["moves"] = np.array([[2, -6, -7], [-5, 2, -9], [-6, -9, 2]], np.float32)
+    monkeypatch.setattr(tagger, "_run", lambda codes: (by_code[codes].transpose(0, 2, 1).copy(), None))
+    texts = ["", "a", "a" * 2_000]
+    for size in (500, 512, 1_024, 1_700, 3_000) * 6:
+        runs = (draw.choice(list("aabc")) * int(draw.integers(1, 150)) + draw.choice(list("bcde")) for _ in range(size))
+        texts.append("".join(next(runs) for _ in range(size // 20))[:size])
+    for text, found in zip(texts, tagger.tag(texts)):
+        assert found.tolist() == (_best_path(by_code[symbols(text)], tagger.weights["moves"]) if text else [])
+
+
 def test_without_finds_there_is_no_tagger(documents):
     assert pii.learn_tagger(documents([(1, "plain words"), (2, None)])) is None
     assert pii.personal_spans(documents([(1, "a@b.cc")]), None).first()["spans"][0]["end"] == 6
