@@ -35,8 +35,20 @@ _PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile("[0-9]")
-#: What the tagger may add as a phone number: area code, exchange and line, with or without a country code.
-_PHONE = re.compile(r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}")
+#: What the tagger may add as a phone number, if it has as many digits as one.
+_PHONE = re.compile(
+    r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}"  # area code, exchange and line
+    r"|(?:\+|00)[1-9][0-9 ()./-]+[0-9]"  # any groups after a country code
+    r"|0[1-9](?:([ .-])[0-9]{2})(?:\1[0-9]{2}){3}"  # pairs: 06 12 34 56 78
+    r"|\(?0[1-9][0-9]{1,3}\)?[ /-]{1,3}[0-9]{2,8}(?:[ -][0-9]{2,5}){0,3}"  # area code with a zero: 030 1234567
+    r"|[6-9][0-9]{2}([ -])(?:[0-9]{3}\2[0-9]{3}|[0-9]{2}\2[0-9]{2}\2[0-9]{2})"  # nine digits: 612 345 678, 612 34 56 78
+    r"|[89][0-9]([ -])[0-9]{3}\3[0-9]{2}\3[0-9]{2}"  # 91 234 56 78
+)
+#: Ways to write phone numbers, with # for a digit.
+_PHONE_FORMS = (
+    "(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "(###)###-####",
+    "0# ## ## ## ##", "0#-##-##-##-##", "0## #######", "0###/#######", "### ### ###", "### ## ## ##",
+)
 Span = tuple[str, int, int]
 
 
@@ -84,8 +96,9 @@ def _variant(kind: str, text: str, draw: random.Random) -> str:
     if kind == "card":
         return draw.choice([".", " - ", "/", "_"]).join(re.findall(".{1,4}", digits))
     if kind == "phone":
-        tail = digits[-10:]
-        return draw.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "({}){}-{}"]).format(tail[:-7], tail[-7:-4], tail[-4:])
+        form = draw.choice(_PHONE_FORMS)
+        tail = iter(digits[-form.count("#") :].rjust(form.count("#"), "0"))
+        return re.sub("#", lambda _: next(tail), form)
     return text.replace(".", draw.choice([" . ", "[.]", "(.)"]))
 
 
@@ -148,8 +161,10 @@ def learn_tagger(documents: DataFrame, text_col: str = "text", windows: int = SA
         tag = KINDS.index(row["kind"]) + 1 if row["kind"] != "text" else 0
         pairs.append(_window(row["before"], row["found"], row["after"], tag))
         if not tag:  # dates, times and amounts are ordinary text
-            numbers = f" {draw.randint(1950, 2030)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02} " \
-                f"{draw.randint(0, 23)}:{draw.randint(0, 59):02} {draw.randint(1, 999)},{draw.randint(0, 999):03}.{draw.randint(0, 99)} "
+            year, month, day = draw.randint(1950, 2030), f"{draw.randint(1, 12):02}", f"{draw.randint(1, 28):02}"
+            date = draw.choice([f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{day}/{month}/{year}"])
+            amount = draw.choice(["{},{:03}.{}", "{}.{:03},{}", "{} {:03},{}"]).format(draw.randint(1, 999), draw.randint(0, 999), draw.randint(0, 99))
+            numbers = f" {date} {draw.randint(0, 23)}:{draw.randint(0, 59):02} {amount} "
             pairs.append(_window(row["before"][:30], numbers, row["before"][30:], 0))
         else:
             for _ in range(2):
@@ -182,7 +197,7 @@ def _plausible(kind: str, text: str, start: int, end: int) -> bool:
     if kind == "email":
         return bool(re.fullmatch(r"\S+\s*(@|\W?at\W?)\s*\S+(\s*(\.|\W?dot\W?)\s*[A-Za-z0-9-]+)+", piece))
     if kind == "phone":
-        return bool(_PHONE.fullmatch(piece))
+        return bool(_PHONE.fullmatch(piece)) and _valid(kind, piece)
     groups = re.findall("[0-9]+", piece)
     return _valid(kind, piece) and not re.search("[A-Za-z]", piece) and (len(groups) == 4 if kind == "ip" else len(groups) > 1)
 

@@ -157,6 +157,14 @@ def test_the_tagger_adds_variants_and_keeps_pattern_finds(documents):
     assert clean[0]["text"] == "please call <phone> before noon" and clean[1]["text"] is None and clean[0]["node"] == "clash"
 
 
+def test_phone_numbers_of_other_countries_are_told_from_dates_and_amounts():
+    numbers = ["06 12 34 56 78", "06.12.34.56.78", "030 1234567", "(089) 123 456", "0171/1234567", "612 345 678", "612 34 56 78",
+               "91 234 56 78", "0033 6 12 34 56 78", "(202) 555-0143", "+1 202 555 0143"]
+    others = ["01.02.2024 12", "2024-01-02 12", "01.02.24 12.30", "01 02 2024 10 20", "123 456 789", "1.234.567.890", "612.345.678",
+              "1999 2000 2001", "10 11 12 13 14", "978-3-16-148410-0", "030 1234", "0049 1234567890123456"]
+    assert [text for text in numbers + others if pii._plausible("phone", text, 0, len(text))] == numbers
+
+
 def test_copies_of_a_find_train_the_tagger_once(documents, monkeypatch):
     learned, window = set(), pii._window
     monkeypatch.setattr(pii, "_window", lambda left, middle, right, tag: learned.add(middle) or window(left, middle, right, tag))
