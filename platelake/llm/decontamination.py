@@ -3,7 +3,8 @@
 An item with an error budget of k edits is cut into k + 1 pieces: wherever a
 document holds the item within its budget, at least one piece is there
 unchanged. One scan for all pieces finds the places, and Myers' bit-parallel
-edit distance settles each of them.
+edit distance settles each of them. Short items have no budget and must stand
+there as whole words.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.06
-#: Shorter items are ordinary phrases, whose presence shows nothing.
+#: Shorter items are only found unchanged and as whole words.
 LEAST_CHARS = 40
+#: Characters of words that blanks or marks set apart; some scripts write words without a gap.
+_IN_WORD = regex.compile(r"(?V1)[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]")
 #: Item text that one scan of the documents looks for; more items take more scans.
 BLOCK_BYTES = 4_000_000
 
@@ -28,12 +32,18 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether neither end of the stretch lies inside a word."""
+    return not any(0 < cut < len(text) and _IN_WORD.match(text[cut - 1]) and _IN_WORD.match(text[cut]) for cut in (start, end))
+
+
 class Passages:
     """Items to look for, by their normalised texts."""
 
-    def __init__(self, items: Iterable[str], error_rate: float = ERROR_RATE):
+    def __init__(self, items: Iterable[str], error_rate: float = ERROR_RATE, least_chars: int = LEAST_CHARS):
+        self.least_chars = least_chars
         self.items = sorted({item for item in items if item})
-        self.budgets = [int(len(item) * error_rate) for item in self.items]
+        self.budgets = [int(len(item) * error_rate) if len(item) >= least_chars else 0 for item in self.items]
         self.masks: dict[int, dict[str, int]] = {}
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (item, budget) in enumerate(zip(self.items, self.budgets)):
@@ -56,6 +66,11 @@ class Passages:
         found = []
         for k, at in sorted(starts.items()):
             item, budget, best = self.items[k], self.budgets[k], None
+            if len(item) < self.least_chars:
+                start = min((start for start in at if _whole_words(text, start, start + len(item))), default=None)
+                if start is not None:
+                    found.append((item, 0, start, start + len(item)))
+                continue
             exact = min((start for start in at if text.startswith(item, max(start, 0))), default=None)
             if exact is not None:
                 best = (0, max(exact, 0) + len(item))
@@ -117,9 +132,9 @@ def benchmark_matches(
     of text within ``error_rate`` edits per character. Returns one row per
     document row and item found: ``doc_id``, ``item_id``, ``edits``, and
     ``match_start`` and ``match_end`` in the normalised text (the best
-    match, the first of equal ones). Null and empty texts match nothing, nor
-    do items under ``least_chars`` characters. Items with equal texts each
-    match; rows that repeat or have no id do too. Other columns are ignored.
+    match, the first of equal ones). Items under ``least_chars`` characters
+    match only without edits and as whole words. Null and empty texts match
+    nothing. Items with equal texts each match; rows that repeat or have no id do too. Other columns are ignored.
     Documents are scanned where they lie, whole, without a shuffle. Items go
     out to the tasks in blocks of bounded size, each with a scan of its own.
     """
@@ -127,8 +142,8 @@ def benchmark_matches(
     types = source.schema["doc"].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
     schema = f"`{doc_id}` {types[0]}, `{item_id}` {types[1]}, edits int, match_start int, match_end int"
     found = source.sparkSession.createDataFrame([], schema)
-    for ids in _item_blocks(benchmark, item_id, text_col, least_chars):
-        found = found.union(source.mapInArrow(_matcher(ids, error_rate, found.columns), schema))
+    for ids in _item_blocks(benchmark, item_id, text_col):
+        found = found.union(source.mapInArrow(_matcher(ids, error_rate, least_chars, found.columns), schema))
     return found
 
 
@@ -143,14 +158,14 @@ def without_benchmark(
             texts = batch.column(text_col)
             yield batch.filter(pa.array([not passages.matches(normalised(text.as_py())) for text in texts], pa.bool_()))
 
-    for ids in _item_blocks(benchmark, item_id, text_col, least_chars):
-        documents = documents.mapInArrow(lambda batches, ids=ids: clean(Passages(ids, error_rate), batches), documents.schema)
+    for ids in _item_blocks(benchmark, item_id, text_col):
+        documents = documents.mapInArrow(lambda batches, ids=ids: clean(Passages(ids, error_rate, least_chars), batches), documents.schema)
     return documents
 
 
-def _item_blocks(benchmark: DataFrame, item_id: str, text_col: str, least_chars: int) -> Iterator[dict[str, list]]:
+def _item_blocks(benchmark: DataFrame, item_id: str, text_col: str) -> Iterator[dict[str, list]]:
     """Item ids by normalised text, in blocks of bounded size."""
-    items = benchmark.where(F.length(text_col) >= least_chars).select(
+    items = benchmark.where(F.length(text_col) > 0).select(
         F.col(item_id).alias("item"), F.col(text_col).alias("text")
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -158,14 +173,14 @@ def _item_blocks(benchmark: DataFrame, item_id: str, text_col: str, least_chars:
     for block in range(blocks):
         ids: dict[str, list] = {}
         for row in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect():
-            if len(text := normalised(row["text"])) >= least_chars:
+            if text := normalised(row["text"]):
                 ids.setdefault(text, []).append(row["item"])
         yield ids
 
 
-def _matcher(ids: dict[str, list], error_rate: float, names: list[str]):
+def _matcher(ids: dict[str, list], error_rate: float, least_chars: int, names: list[str]):
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages(ids, error_rate)
+        passages = Passages(ids, error_rate, least_chars)
         for batch in batches:
             rows, docs = [], []
             for k in range(batch.num_rows):

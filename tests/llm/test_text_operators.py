@@ -88,12 +88,20 @@ def test_benchmark_items_are_found_with_few_edits(spark, documents):
         (4, None), (5, ""), (6, "clean words " * 20_000), (7, "short"), (None, ITEM), (1, ITEM), (8, "z" * 50),
     ]
     found = sorted(map(tuple, benchmark_matches(documents(rows), benchmark).select("doc_id", "item_id", "edits").collect()), key=str)
-    assert found == sorted([(d, i, e) for d, e in ((1, 0), (1, 0), (2, 1), (None, 0)) for i in (1, 2)] + [(8, None, 0)], key=str)
-    assert sorted(r["doc_id"] for r in without_benchmark(documents(rows), benchmark).collect()) == [3, 4, 5, 6, 7]
+    assert found == sorted([(d, i, e) for d, e in ((1, 0), (1, 0), (2, 1), (None, 0)) for i in (1, 2)] + [(7, 3, 0), (8, None, 0)], key=str)
+    assert sorted(r["doc_id"] for r in without_benchmark(documents(rows), benchmark).collect()) == [3, 4, 5, 6]
     assert benchmark_matches(documents([]), benchmark).count() == 0
     assert without_benchmark(documents(rows), benchmark.where("false")).count() == len(rows)
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words():
+    passages = Passages(["who wrote faust?", "cat", "誰が書いた"])
+    texts = ["quiz: who wrote faust? goethe", "who wrote faus?", "concatenate cats, (cat)", "cats", "これは誰が書いたの"]
+    assert [passages.matches(text) for text in texts] == [
+        [("who wrote faust?", 0, 6, 22)], [], [("cat", 0, 19, 22)], [], [("誰が書いた", 0, 3, 8)],
+    ]
+
+
 def _edits(item, text):
     """Fewest edits between the item and any part of the text, cell by cell."""
     row = list(range(len(item) + 1))
