@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The host of a URL, after any user name and before any port; the rest of the URL may hold any characters.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
 #: Parts that the captures of one host are dealt into.
 SALTS = 16
 
@@ -40,15 +42,15 @@ def active_listings(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Returns ``page_id``, ``url``, ``fetched_at``, ``host``, ``lists`` (sorted
     names of the lists that held the host or a domain above it at that
     moment) and ``blocked`` (whether there are any), one row per input row.
-    An entry counts from its first moment and no longer at its end. A null or
-    unreadable URL and a capture without a time match nothing. Other columns
+    An entry counts from its first moment and no longer at its end. A null URL,
+    one without a host and a capture without a time match nothing. Other columns
     are ignored.
 
     Entries are matched to distinct hosts first. Captures then meet the
     intervals of their host in one join, dealt into parts, so that a host
     with a large share of all captures spreads over many tasks.
     """
-    host = F.lower(F.regexp_replace(F.try_parse_url("url", F.lit("HOST")), r"\.$", ""))
+    host = F.lower(F.regexp_replace(F.nullif(F.regexp_extract("url", HOST, 1), F.lit("")), r"\.$", ""))
     pages = captures.select("page_id", "url", "fetched_at", host.alias("host"))
     hosts = pages.where("host is not null").select("host").distinct().select("host", F.explode(_domains(F.col("host"))).alias("domain"))
     intervals = hosts.join(validity_intervals(entries), "domain").groupBy("host").agg(

@@ -78,6 +78,17 @@ def test_captures_meet_the_lists_of_their_time(spark):
     assert found == [(1, []), (2, ["spam"]), (3, ["bad", "spam"]), (4, ["bad"]), (5, []), (6, []), (7, []), (8, []), (9, ["tie"]), (9, ["tie"])]
 
 
+def test_hosts_are_found_in_urls_with_any_characters(spark):
+    day = datetime(2024, 1, 2)
+    entries = spark.createDataFrame([("bad", "example.com", True, datetime(2024, 1, 1))], "list_name string, domain string, listed boolean, changed_at timestamp")
+    urls = ["http://example.com/a b|c", "https://my_host.Example.com.:80/x", "http://me:x@y@example.com?q", "//example.com#a", "http://[::1]:80/",
+            "http://other.org/@example.com", "http://other.org?u=http://example.com", "example.com", "http:///x"]
+    rows = [(k, url, day) for k, url in enumerate(urls)]
+    found = active_listings(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), entries).orderBy("page_id").collect()
+    assert [r["host"] for r in found] == ["example.com", "my_host.example.com", "example.com", "example.com", "[::1]", "other.org", "other.org", None, None]
+    assert [r["blocked"] for r in found] == [True] * 4 + [False] * 5
+
+
 def test_every_slot_is_taken_once():
     for size in (1, 2, 5, 64, 1_000, 4_097):
         slots = training_order.permuted(np.arange(size), size, key=3)
