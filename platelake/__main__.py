@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--lake", required=True)
     s.add_argument("--out", required=True)
 
+    s = sub.add_parser("migrate", help="repair a lake that the historical job wrote")
+    s.add_argument("--lake", required=True)
+
+    s = sub.add_parser("share", help="publish a copy of the lake with pseudonyms instead of plate texts")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--shared", required=True)
+    s.add_argument("--secret-file", required=True, help="local file with the secret; settings and arguments end up in logs")
+
+    s = sub.add_parser("dashboard", help="replace the dashboard's table")
+    s.add_argument("--staging", required=True)
+    s.add_argument("--out", required=True)
+
     s = sub.add_parser("register", help="register the lake tables in a catalog database")
     s.add_argument("--lake", required=True)
     s.add_argument("--database", required=True)
@@ -82,42 +95,53 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(argv: list[str], spark: SparkSession) -> None:
     from platelake.operators import quality as q
-    from platelake.plans import ingest_jobs, lake_jobs
+    from platelake.operators import traffic
+    from platelake.plans import ingest_jobs, lake_jobs, migration, sharing
     from platelake.schema import FRAME_SCHEMA
     from platelake.sources import lake as lk
+    from platelake.sources import versions
     from platelake.streaming import ingest
     from platelake.streaming import lake as st_lake
 
     args = _parser().parse_args(argv)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    lake = versions.current(spark, args.lake) if getattr(args, "lake", None) else None
     if args.job == "land":
         ingest_jobs.land(spark, args.logs, args.raw).groupBy().count().show()
     elif args.job == "stage":
         ingest_jobs.stage_logs(spark, args.logs, args.staging, args.quarantine).groupBy().count().show()
     elif args.job == "build":
-        lake_jobs.build_lake(spark, lk.read_staging(spark, args.staging), args.lake).show()
+        lake_jobs.publish_lake(spark, lk.read_staging(spark, args.staging), args.lake).show()
     elif args.job == "refresh":
         batch = spark.read.schema(FRAME_SCHEMA).parquet(args.batch)
-        lake_jobs.refresh_lake_days(spark, args.staging, batch, args.lake, args.load_id) \
+        lake_jobs.refresh_lake_days(spark, args.staging, batch, lake, args.load_id) \
             .groupBy("table_name").sum("rows").show()
     elif args.job == "validate":
-        report = q.validate_lake(spark, lk.read_lake(spark, args.lake), q.expected_lake_columns(spark))
+        report = q.validate_lake(spark, lk.read_lake(spark, lake), q.expected_lake_columns(spark))
         report.write.mode("overwrite").parquet(args.out)
         spark.read.parquet(args.out).show(truncate=False)
+    elif args.job == "migrate":
+        migration.migrate_lake(spark, args.lake, q.expected_lake_columns(spark)).groupBy("table_name").count().show()
+    elif args.job == "share":
+        secret = Path(args.secret_file).read_text().strip()
+        sharing.share_lake(spark, args.lake, args.shared, secret).groupBy().count().show()
+    elif args.job == "dashboard":
+        with versions.new_version(spark, args.out) as folder:
+            traffic.dashboard(lk.read_staging(spark, args.staging)).write.parquet(folder)
     elif args.job == "register":
-        lk.register_tables(spark, args.lake, args.database).show()
+        lk.register_tables(spark, lake, args.database).show()
     elif args.job == "lookup":
-        rows = lookup.lookup(lk.read_lake(spark, args.lake), args.table, args.filters, args.limit, as_json=not args.csv)
+        rows = lookup.lookup(lk.read_lake(spark, lake), args.table, args.filters, args.limit, as_json=not args.csv)
         if args.csv:
             lk.export_csv(rows, args.csv)
         else:
             for row in rows.toLocalIterator():
                 print(row["record"])
     elif args.job == "report":
-        q.daily_quality_report(lk.read_lake(spark, args.lake)).write.mode("overwrite").parquet(args.out)
+        q.daily_quality_report(lk.read_lake(spark, lake)).write.mode("overwrite").parquet(args.out)
         spark.read.parquet(args.out).orderBy("event_date").show()
     elif args.job == "serve":
-        served = lookup.serve_requests(spark.read.parquet(args.requests), lk.read_lake(spark, args.lake))
+        served = lookup.serve_requests(spark.read.parquet(args.requests), lk.read_lake(spark, lake))
         served.write.mode("overwrite").parquet(args.out)
         spark.read.parquet(args.out).groupBy("status", "reason").count().show()
     elif args.job == "stream-logs":

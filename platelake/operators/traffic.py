@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platelake.functions import first_field, utc_hour
-from platelake.operators.frames import FRAMES_CTE_SQL, explode_detections, with_event_time
+from platelake.functions import first_field, utc_date, utc_hour
+from platelake.operators.frames import (
+    FRAMES_CTE_SQL, VEHICLE_SIGHTINGS_SQL, explode_detections, vehicle_sightings, with_event_time,
+)
 from platelake.schema import EVENT_DATE
 
 
@@ -99,6 +101,35 @@ def country_mix_by_day(frames: DataFrame) -> DataFrame:
     )
 
 
+def dashboard(frames: DataFrame) -> DataFrame:
+    """Detections and distinct plate texts per day, week and month, in total and by four dimensions.
+
+    Weeks begin on Mondays. Detections without a usable time are left out; a
+    null value is a group of its own.
+
+    The detections are counted once for each day and combination of values.
+    Dimensions and periods then follow from ever smaller counts, one row for
+    each text, so a text counts once per group however often it was read.
+    """
+    values = {"country": "countryName", "bodyStyle": "bodyStyle", "color": "color", "make": "make"}
+    day = vehicle_sightings(frames).where(F.col("createDateTime").isNotNull()).groupBy(
+        utc_date("createDateTime").alias("day"), _real_text(F.col("plateText")).alias("text"), *values.values()
+    ).agg(F.count("*").alias("n"))
+    dimensions = F.array(
+        F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")),
+        *(F.struct(F.lit(name).alias("dimension"), F.col(column).alias("value")) for name, column in values.items()),
+    )
+    day = day.select("day", "text", "n", F.inline(dimensions)).groupBy("day", "dimension", "value", "text").agg(F.sum("n").alias("n"))
+    periods = F.array(*(
+        F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+        for name, start in (("day", F.col("day")), ("week", F.trunc("day", "week")), ("month", F.trunc("day", "month")))
+    ))
+    group = ["period", "period_start", "dimension", "value"]
+    return day.select("dimension", "value", "text", "n", F.inline(periods)).groupBy(*group, "text").agg(
+        F.sum("n").alias("n")
+    ).groupBy(*group).agg(F.sum("n").alias("detections"), F.count("text").alias("distinct_plates"))
+
+
 def plates_with_conflicting_makes(frames: DataFrame) -> DataFrame:
     """Plate texts read on vehicles of two or more makes, with those makes and the detections."""
     det = explode_detections(frames).select(
@@ -238,3 +269,15 @@ HEAVY_HITTER_PLATES_SQL = f"""WITH {FRAMES_CTE_SQL},
 r AS (SELECT p.text AS plateText FROM d WHERE length(p.text) > 0)
 SELECT plateText, count(*) AS detections FROM r GROUP BY plateText
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM r)"""
+
+DASHBOARD_SQL = f"""WITH s AS (SELECT * FROM ({VEHICLE_SIGHTINGS_SQL}) WHERE createDateTime IS NOT NULL),
+v AS (
+  SELECT createDateTime AS ts, plateText, 'all' AS dimension, NULL AS value FROM s
+  UNION ALL SELECT createDateTime, plateText, 'country', countryName FROM s
+  UNION ALL SELECT createDateTime, plateText, 'bodyStyle', bodyStyle FROM s
+  UNION ALL SELECT createDateTime, plateText, 'color', color FROM s
+  UNION ALL SELECT createDateTime, plateText, 'make', make FROM s
+)
+SELECT period, CAST(date_trunc(period, ts) AS DATE) AS period_start, dimension, value, count(*) AS detections,
+       count(DISTINCT plateText) FILTER (plateText <> '') AS distinct_plates
+FROM v, (VALUES ('day'), ('week'), ('month')) AS p(period) GROUP BY ALL"""

@@ -19,11 +19,14 @@ from platelake.operators import lookup as lu
 from platelake.operators import quality as q
 from platelake.operators import tables as tb
 from platelake.operators import traffic as tr
+from platelake.operators import travel
+from platelake.operators import vehicles as ve
 from platelake.operators import views as vw
 from platelake.plans import lake_jobs
 from platelake.schema import LAKE_TABLES, frame_schema_for
-from platelake.session import fresh_folder
+from platelake.session import fresh_folder, written
 from platelake.sources import lake as lk
+from platelake.sources import versions
 
 
 def read_frames(spark: SparkSession, source: str, plate_fields: list[str] | None = None) -> DataFrame:
@@ -179,6 +182,29 @@ def heavy_hitter_plates_approx(spark: SparkSession, source: str) -> DataFrame:
     return tr.heavy_hitter_plates(read_frames(spark, source, ["text"]))
 
 
+def populate_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """Replace the dashboard's table as a whole and return it as its readers see it."""
+    root = fresh_folder(spark, "dashboard")
+    with versions.new_version(spark, root) as folder:
+        tr.dashboard(read_frames(spark, source, SIGHTING_FIELDS)).write.parquet(folder)
+    return spark.read.parquet(versions.current(spark, root))
+
+
+# -- vehicles --------------------------------------------------------------------
+
+def vehicle_registry(spark: SparkSession, source: str) -> DataFrame:
+    """Write the register of vehicles and return it."""
+    return written(ve.vehicle_registry(read_frames(spark, source, SIGHTING_FIELDS)), "vehicle-registry")
+
+
+def resolve_plate_misreads(spark: SparkSession, source: str) -> DataFrame:
+    return ve.resolve_plate_misreads(read_frames(spark, source, ["text"]))
+
+
+def camera_travel_times(spark: SparkSession, source: str) -> DataFrame:
+    return travel.camera_travel_times(read_source(spark, source, "log_files"))
+
+
 # -- the lake and its checks ---------------------------------------------------
 
 TABLE_FIELDS = {
@@ -193,9 +219,8 @@ def _in_memory_lake(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def build_lake(spark: SparkSession, source: str) -> DataFrame:
-    """Stage nothing: frames are already staged; build the six tables from them."""
-    root = fresh_folder(spark, "lake")
-    return lake_jobs.build_lake(spark, read_frames(spark, source), root)
+    """Stage nothing: frames are already staged; build the six tables from them and publish them together."""
+    return lake_jobs.publish_lake(spark, read_frames(spark, source), fresh_folder(spark, "lake"))
 
 
 def built_lake(spark: SparkSession, source: str) -> dict[str, DataFrame]:

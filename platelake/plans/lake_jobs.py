@@ -17,7 +17,7 @@ from platelake.operators.frames import explode_detections, with_event_time
 from platelake.operators.tables import flatten_detections, lake_table
 from platelake.schema import EVENT_DATE, FRAME_SCHEMA, LAKE_COLUMNS, LAKE_TABLES
 from platelake.sources.lake import read_staging, read_table, table_path, write_table
-
+from platelake.sources.versions import current, new_version
 
 LOAD_ID = "load_id"
 
@@ -34,7 +34,7 @@ def stage_frames(frames: DataFrame, path: str, load_id: str = "initial", replace
     write_table(staged, path, [EVENT_DATE, LOAD_ID], mode="overwrite", dynamic=not replace_all)
 
 
-def _lake_counts(spark: SparkSession, root: str) -> DataFrame:
+def lake_counts(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         read_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in LAKE_TABLES
@@ -73,7 +73,18 @@ def build_lake(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
         })
     finally:
         det.unpersist()
-    return _lake_counts(spark, root)
+    return lake_counts(spark, root)
+
+
+def publish_lake(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+    """Build the six tables apart from the published ones, then switch readers to all of them at once.
+
+    A build that fails leaves the published lake as it was. Returns each
+    published table's row count.
+    """
+    with new_version(spark, root) as folder:
+        build_lake(spark, staging, folder)
+    return lake_counts(spark, current(spark, root))
 
 
 def _max_id(spark: SparkSession, root: str, table: str):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from platelake.operators import frames, hygiene, quality, rawzone, traffic, views
+from platelake.operators import frames, hygiene, quality, rawzone, traffic, vehicles, views
 from platelake.plans import jobs
 from tests.sqlcheck import compare
 
@@ -27,6 +27,9 @@ CASES = [
     (jobs.plates_with_conflicting_makes, traffic.PLATES_WITH_CONFLICTING_MAKES_SQL),
     (jobs.make_model_counts, traffic.MAKE_MODEL_COUNTS_SQL),
     (jobs.heavy_hitter_plates_approx, traffic.HEAVY_HITTER_PLATES_SQL),
+    (jobs.populate_dashboard, traffic.DASHBOARD_SQL),
+    (jobs.vehicle_registry, vehicles.VEHICLE_REGISTRY_SQL),
+    (jobs.resolve_plate_misreads, vehicles.RESOLVE_PLATE_MISREADS_SQL),
     (jobs.integrity_report, quality.INTEGRITY_REPORT_SQL),
     (jobs.integrity_report_null_safe, quality.INTEGRITY_REPORT_NULL_SAFE_SQL),
     (jobs.orphan_cars, quality.ORPHAN_CARS_SQL),
@@ -50,6 +53,9 @@ def test_matches_reference_sql(spark, sf, job, sql):
 @pytest.mark.parametrize("job,sql", [
     (jobs.detections, frames.DETECTIONS_SQL),
     (jobs.daily_traffic, traffic.DAILY_TRAFFIC_SQL),
+    (jobs.populate_dashboard, traffic.DASHBOARD_SQL),
+    (jobs.vehicle_registry, vehicles.VEHICLE_REGISTRY_SQL),
+    (jobs.resolve_plate_misreads, vehicles.RESOLVE_PLATE_MISREADS_SQL),
     (jobs.integrity_report, quality.INTEGRITY_REPORT_SQL),
     (jobs.quarantine_bad_frames, hygiene.QUARANTINE_BAD_FRAMES_SQL),
     (jobs.plate_sighting_history, traffic.PLATE_SIGHTING_HISTORY_SQL),
