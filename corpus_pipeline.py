@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.llm.byte_pairs import encoded, rank_file
-from platelake.llm.common import written
 from platelake.llm.decontamination import without_benchmark
 from platelake.llm.languages import UNKNOWN, identified, learn_languages
 from platelake.llm.near_duplicates import without_copies
 from platelake.llm.personal_data import learn_tagger, masked
+from platelake.session import written
 
 #: Phrases per letter above which a text is in none of the languages.
 MOST_PHRASES = 0.5
@@ -24,8 +24,13 @@ MOST_PHRASES = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without letters, and those in no language that the labels teach."""
-    names = ("predicted language", "language score", "language phrases")
-    judged = identified(docs, learn_languages(docs), names=names)
+    taken = {name.lower() for name in docs.columns}
+    names = []
+    for name in ("predicted language", "language score", "language phrases"):
+        while name in taken:
+            name += "_"
+        names.append(name)
+    judged = identified(docs, learn_languages(docs), names=tuple(names))
     return judged.where((F.col(names[0]) != UNKNOWN) & (F.col(names[2]) <= MOST_PHRASES)).select(*map(_named, docs.columns))
 
 

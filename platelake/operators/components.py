@@ -19,8 +19,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     Each step replaces links by links to smaller neighbours, alternating
     between larger and smaller neighbours of every node. The steps end when
     every node is linked to its root alone. A step keeps at most as many
-    links as it got, and a hub with very many neighbours is only ever
-    aggregated or joined, never gathered in one place.
+    links as it got. The smallest neighbours are written before they are
+    joined: Spark then either broadcasts them or splits the links of a hub
+    with very many neighbours over several tasks.
     """
     edges = written(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
@@ -39,12 +40,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _to_larger(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node around it."""
     around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = written(around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
     return around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _to_smaller(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = written(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
     moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
