@@ -1,26 +1,27 @@
-"""Helpers shared by the training-data operators: written tables and grouped record batches."""
+"""Helpers shared by the training-data operators: samples, cells and record batches."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelake.session import fresh_folder
 
+def first_of_each(frame: DataFrame, key: str, order: list[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each ``key`` by ``order``, with their ``place`` from 1.
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` under the shared checkpoint folder and read it back.
-
-    This cuts the lineage with files every executor can read, so a lost
-    executor costs a re-read and not a recomputation.
+    Partitions are ranked in groups first, so the task that ranks a key reads
+    ``count`` rows of each group and not of each partition.
     """
-    folder = fresh_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    groups = math.isqrt(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    grouped = frame.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(groups)))
+    near = grouped.withColumn("place", place(key, "_group")).where(F.col("place") <= count).drop("_group")
+    return near.withColumn("place", place(key)).where(F.col("place") <= count)
 
 
 def dealt_pairs(frame: DataFrame, key: Column, member: Column, chunks: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 An item with an error budget of k edits is cut into k + 1 pieces: wherever a
 document holds the item within its budget, at least one piece is there
 unchanged. One scan for all pieces finds the places, and Myers' bit-parallel
-edit distance settles each of them. Short items have no budget and must stand
+edit distance settles each of them. An item too short for a budget must stand
 there as whole words.
 """
 
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.06
-#: Shorter items are only found unchanged and as whole words.
-LEAST_CHARS = 40
+#: Words that an item needs before documents that hold it are left out.
+LEAST_WORDS = 4
 #: Characters of words that blanks or marks set apart; some scripts write words without a gap.
-_IN_WORD = regex.compile(r"(?V1)[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]")
+_GAPLESS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_IN_WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--{_GAPLESS}]")
+#: Words, where scripts without gaps count one for each letter.
+_WORD = regex.compile(rf"(?V1){_GAPLESS}|[[\p{{L}}\p{{M}}\p{{N}}]--{_GAPLESS}]+")
 #: Item text that one scan of the documents looks for; more items take more scans.
 BLOCK_BYTES = 4_000_000
 
@@ -40,11 +43,10 @@ def _whole_words(text: str, start: int, end: int) -> bool:
 class Passages:
     """Items to look for, by their normalised texts."""
 
-    def __init__(self, items: Iterable[str], error_rate: float = ERROR_RATE, least_chars: int = LEAST_CHARS):
-        self.least_chars = least_chars
+    def __init__(self, items: Iterable[str], error_rate: float = ERROR_RATE):
         self.items = sorted({item for item in items if item})
-        self.budgets = [int(len(item) * error_rate) if len(item) >= least_chars else 0 for item in self.items]
-        self.masks: dict[int, dict[str, int]] = {}
+        self.budgets = [int(len(item) * error_rate) for item in self.items]
+        self.masks: dict[str, dict[str, int]] = {}
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (item, budget) in enumerate(zip(self.items, self.budgets)):
             cuts = [len(item) * part // (budget + 1) for part in range(budget + 2)]
@@ -66,29 +68,31 @@ class Passages:
         found = []
         for k, at in sorted(starts.items()):
             item, budget, best = self.items[k], self.budgets[k], None
-            if len(item) < self.least_chars:
+            if not budget:
                 start = min((start for start in at if _whole_words(text, start, start + len(item))), default=None)
                 if start is not None:
                     found.append((item, 0, start, start + len(item)))
                 continue
             exact = min((start for start in at if text.startswith(item, max(start, 0))), default=None)
             if exact is not None:
-                best = (0, max(exact, 0) + len(item))
-            else:
-                for low, high in _ranges(sorted(at), len(item), budget):
-                    edits, end = self._distance(k, text[low:high])
-                    if edits <= budget and (best is None or edits < best[0]):
-                        best = (edits, low + end)
+                found.append((item, 0, max(exact, 0), max(exact, 0) + len(item)))
+                continue
+            for low, high in _ranges(sorted(at), len(item), budget):
+                edits, end = self._distance(item, text[low:high])
+                if edits <= budget and (best is None or edits < best[0]):
+                    best = (edits, low + end)
             if best:
-                found.append((item, best[0], max(0, best[1] - len(item)), best[1]))
+                edits, end = best
+                # Backwards from the end, the same number of edits is reached where the match begins.
+                before = text[max(0, end - len(item) - edits) : end][::-1]
+                found.append((item, edits, end - self._distance(item[::-1], before, anchored=True)[1], end))
         return found
 
-    def _distance(self, k: int, text: str) -> tuple[int, int]:
-        """Fewest edits between the item and any stretch of ``text``, and where that ends."""
-        item = self.items[k]
-        masks = self.masks.get(k)
+    def _distance(self, item: str, text: str, anchored: bool = False) -> tuple[int, int]:
+        """Fewest edits between the item and any stretch of ``text``, or any beginning of it, and where that ends."""
+        masks = self.masks.get(item)
         if masks is None:
-            masks = self.masks[k] = {}
+            masks = self.masks[item] = {}
             for bit, char in enumerate(item):
                 masks[char] = masks.get(char, 0) | 1 << bit
         full, top = (1 << len(item)) - 1, 1 << len(item) - 1
@@ -100,7 +104,7 @@ class Passages:
             across = (((same & more) + more) ^ more) | same
             up, fall = less | full & ~(across | more), more & across
             edits += bool(up & top) - bool(fall & top)
-            up, fall = up << 1 & full, fall << 1 & full
+            up, fall = (up << 1 | anchored) & full, fall << 1 & full
             more, less = fall | full & ~(down | up), up & down
             if edits < best:
                 best, end = edits, place
@@ -124,7 +128,7 @@ def _ranges(starts: list[int], length: int, budget: int) -> Iterator[tuple[int,
 
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
-    text_col: str = "text", error_rate: float = ERROR_RATE, least_chars: int = LEAST_CHARS,
+    text_col: str = "text", error_rate: float = ERROR_RATE,
 ) -> DataFrame:
     """Find the benchmark items that occur anywhere in the documents.
 
@@ -132,8 +136,8 @@ def benchmark_matches(
     of text within ``error_rate`` edits per character. Returns one row per
     document row and item found: ``doc_id``, ``item_id``, ``edits``, and
     ``match_start`` and ``match_end`` in the normalised text (the best
-    match, the first of equal ones). Items under ``least_chars`` characters
-    match only without edits and as whole words. Null and empty texts match
+    match, the first of equal ones). Items too short for one edit match only
+    as whole words. Null and empty texts match
     nothing. Items with equal texts each match; rows that repeat or have no id do too. Other columns are ignored.
     Documents are scanned where they lie, whole, without a shuffle. Items go
     out to the tasks in blocks of bounded size, each with a scan of its own.
@@ -143,15 +147,19 @@ def benchmark_matches(
     schema = f"`{doc_id}` {types[0]}, `{item_id}` {types[1]}, edits int, match_start int, match_end int"
     found = source.sparkSession.createDataFrame([], schema)
     for ids in _item_blocks(benchmark, item_id, text_col):
-        found = found.union(source.mapInArrow(_matcher(ids, error_rate, least_chars, found.columns), schema))
+        found = found.union(source.mapInArrow(_matcher(ids, error_rate, found.columns), schema))
     return found
 
 
 def without_benchmark(
     documents: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id",
-    error_rate: float = ERROR_RATE, least_chars: int = LEAST_CHARS,
+    error_rate: float = ERROR_RATE, least_words: int = LEAST_WORDS,
 ) -> DataFrame:
-    """Leave out every document row that holds a benchmark item, judged by its own text."""
+    """Leave out every document row that holds a benchmark item, judged by its own text.
+
+    Items of fewer than ``least_words`` words leave no document out: a common
+    word is no leak. Null and empty texts are kept.
+    """
 
     def clean(passages: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +167,8 @@ def without_benchmark(
             yield batch.filter(pa.array([not passages.matches(normalised(text.as_py())) for text in texts], pa.bool_()))
 
     for ids in _item_blocks(benchmark, item_id, text_col):
-        documents = documents.mapInArrow(lambda batches, ids=ids: clean(Passages(ids, error_rate, least_chars), batches), documents.schema)
+        items = [text for text in ids if len(_WORD.findall(text)) >= least_words]
+        documents = documents.mapInArrow(lambda batches, items=items: clean(Passages(items, error_rate), batches), documents.schema)
     return documents
 
 
@@ -178,9 +187,9 @@ def _item_blocks(benchmark: DataFrame, item_id: str, text_col: str) -> Iterator[
         yield ids
 
 
-def _matcher(ids: dict[str, list], error_rate: float, least_chars: int, names: list[str]):
+def _matcher(ids: dict[str, list], error_rate: float, names: list[str]):
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages(ids, error_rate, least_chars)
+        passages = Passages(ids, error_rate)
         for batch in batches:
             rows, docs = [], []
             for k in range(batch.num_rows):

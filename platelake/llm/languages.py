@@ -13,16 +13,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from platelake.llm.common import text_blocks
+from platelake.llm.common import first_of_each, text_blocks
 
 #: Characters of labelled text per language that the automata are built from.
 SAMPLE_CHARS = 16_000
 #: Characters that each sampled document adds at most, so that a sample has many authors.
 SAMPLE_PER_DOCUMENT = 400
+#: Characters of a text that are parsed one after another; pieces are parsed side by side and then joined.
 PIECE = 256
 BLOCK_CHARS = 2_000_000
 UNKNOWN = "und"
@@ -104,19 +105,47 @@ class Languages:
         steps = np.ascontiguousarray(grid[order].T).astype(np.int32)
         active = np.searchsorted(-lengths[order], -np.arange(PIECE), "left")
         owner = np.repeat(np.arange(len(texts)), pieces)[order]
+        last = lengths[order] - 1
+        place = np.empty(lanes, np.int64)
+        place[order] = np.arange(lanes)
+        following = np.full(lanes, -1)
+        inner = np.setdiff1d(np.arange(lanes), first)  # pieces that are not the first of their text
+        following[place[inner - 1]] = place[inner]
         for language, table in enumerate(self.tables):
+            states = np.zeros((PIECE, lanes), np.int32)
             state = np.zeros(lanes, np.int32)
-            begun = np.zeros(lanes, np.int32)
             for step in range(PIECE):
                 n = active[step]
                 if not n:
                     break
-                at = table.take((state[:n] >> 1) * self.width + steps[step, :n])
-                begun[:n] += at & 1
-                state[:n] = at
-            counts[:, language] = np.bincount(owner, begun, len(texts))
+                state[:n] = states[step, :n] = table.take((state[:n] >> 1) * self.width + steps[step, :n])
+            self._carry_on(table, states, steps, last, following)
+            counts[:, language] = np.bincount(owner, (states & 1).sum(0), len(texts))
         return counts, sizes
 
+    def _carry_on(self, table: np.ndarray, states: np.ndarray, steps: np.ndarray, last: np.ndarray, following: np.ndarray) -> None:
+        """Let phrases run on over the borders of pieces, which all began with a new phrase.
+
+        A piece is parsed again from the state that the piece before ends in,
+        until it meets its earlier states. A piece that never does so ends
+        otherwise than before, and then the next one takes its turn.
+        """
+        ended = np.flatnonzero(following >= 0)
+        while len(ended):
+            pieces, at = following[ended], states[last[ended], ended]
+            changed = []
+            for step in range(PIECE):
+                at = table.take((at >> 1) * self.width + steps[step, pieces])
+                apart = at >> 1 != states[step, pieces] >> 1
+                states[step, pieces] = at
+                done = apart & (last[pieces] == step)
+                changed.append(pieces[done])
+                pieces, at = pieces[apart & ~done], at[apart & ~done]
+                if not len(pieces):
+                    break
+            ended = np.concatenate(changed)
+            ended = ended[following[ended] >= 0]
+
     def _codes(self, text: str) -> np.ndarray:
         """Symbols of the letters, with one blank for each run of other characters."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
@@ -160,9 +189,9 @@ def learn_languages(
         F.col(lang_col).cast("string").alias("lang"),
         F.substring(F.col(text_col), 1, SAMPLE_PER_DOCUMENT).alias("text"),
     ).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     samples: dict[str, list[str]] = {}
-    for row in texts.withColumn("place", place).where(F.col("place") <= documents).orderBy("lang", "place").collect():
+    ranked = texts.withColumn("rank", F.xxhash64("text"))
+    for row in first_of_each(ranked, "lang", ["rank", "text"], documents).orderBy("lang", "place").collect():
         samples.setdefault(row["lang"], []).append(_letters(row["text"]))
     joined = {lang: " ".join(filter(None, parts))[:chars] for lang, parts in samples.items()}
     return Languages({lang: text for lang, text in joined.items() if text})

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelake.llm.common import by_cell, cell_groups, dealt_pairs, joined_bytes, text_blocks, written
-from platelake.llm.components import component_roots
+from platelake.llm.common import by_cell, cell_groups, dealt_pairs, joined_bytes, text_blocks
 from platelake.llm.shingles import mixed, shingle_sets
+from platelake.operators.components import component_roots
+from platelake.session import written
 
 #: 24 bands of 5 samples: a pair at similarity 0.85 shares no band once in a million times.
 BANDS, ROWS = 24, 5
@@ -93,7 +94,8 @@ def without_copies(documents: DataFrame, text_col: str = "text", percent: int =
     Rows are told apart by their place and not by an id, so null and repeated
     ids do no harm. The first row of a group in storage order stays.
     """
-    row = next(name for k in range(len(documents.columns) + 1) if (name := f"row_{k}") not in documents.columns)
+    taken = {name.lower() for name in documents.columns}
+    row = next(name for k in range(len(taken) + 1) if (name := f"row_{k}") not in taken)
     placed = written(documents.withColumn(row, F.monotonically_increasing_id()), "documents")
     copies = near_duplicates(placed, row, text_col, percent, width).where("not kept").select(row)
     return placed.join(copies, row, "left_anti").drop(row)

@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelake.llm.common import text_blocks
+from platelake.llm.common import first_of_each, text_blocks
 from platelake.llm.character_tagger import CharacterTagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
@@ -141,18 +141,17 @@ def learn_tagger(documents: DataFrame, text_col: str = "text", windows: int = SA
     Windows are taken in the order of a hash, from all documents; equal ones
     take one place, so copies do not keep other examples out. A kind that the
     documents do not hold is not learned; without any find there is no tagger,
-    and the patterns work alone.
+    and the patterns work alone. A find longer than half a window
+    (``SAMPLE_CHARS``) leaves no room for the text around it and teaches
+    nothing.
     """
     found = documents.select(F.col(text_col).alias("text")).mapInArrow(
         _examples, "kind string, before string, found string, after string"
     ).distinct()
-    # Ordinary text has as many groups as there are kinds. Spark cuts small groups down before it shuffles them.
+    # Ordinary text has as many groups as there are kinds.
     group = F.when(F.col("kind") == "text", F.pmod("rank", F.lit(len(KINDS))).cast("string")).otherwise(F.col("kind"))
-    place = F.row_number().over(Window.partitionBy("group").orderBy("rank", "before", "found", "after"))
-    rows = (
-        found.withColumn("rank", F.xxhash64("before", "found", "after")).withColumn("group", group)
-        .withColumn("place", place).where(F.col("place") <= windows).orderBy("group", "place").collect()
-    )
+    ranked = found.withColumn("rank", F.xxhash64("before", "found", "after")).withColumn("group", group)
+    rows = first_of_each(ranked, "group", ["rank", "before", "found", "after"], windows).orderBy("group", "place").collect()
     if not any(row["kind"] != "text" for row in rows):
         return None
     draw = random.Random(5)

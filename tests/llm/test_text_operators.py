@@ -58,7 +58,8 @@ def test_phrases_are_the_longest_that_the_sample_holds():
     draw = random.Random(1)
     sample = "".join(draw.choice("abcd ") for _ in range(500)).strip()
     sample = " ".join(sample.split())
-    texts = [" ".join("".join(draw.choice("abcde ") for _ in range(200)).split()) for _ in range(30)]
+    texts = [" ".join("".join(draw.choice("abcde ") for _ in range(draw.choice([200, 1_500]))).split()) for _ in range(30)]
+    texts += [sample * 8, sample[3:] + "e" + sample[:300], "abcd" * 64, sample[:256], ""]
     counts, _ = Languages({"x": sample}).phrases(texts)
     assert counts[:, 0].tolist() == [_phrases(text, sample) for text in texts]
 
@@ -89,7 +90,7 @@ def test_benchmark_items_are_found_with_few_edits(spark, documents):
     ]
     found = sorted(map(tuple, benchmark_matches(documents(rows), benchmark).select("doc_id", "item_id", "edits").collect()), key=str)
     assert found == sorted([(d, i, e) for d, e in ((1, 0), (1, 0), (2, 1), (None, 0)) for i in (1, 2)] + [(7, 3, 0), (8, None, 0)], key=str)
-    assert sorted(r["doc_id"] for r in without_benchmark(documents(rows), benchmark).collect()) == [3, 4, 5, 6]
+    assert sorted(r["doc_id"] for r in without_benchmark(documents(rows), benchmark).collect()) == [3, 4, 5, 6, 7, 8]
     assert benchmark_matches(documents([]), benchmark).count() == 0
     assert without_benchmark(documents(rows), benchmark.where("false")).count() == len(rows)
 
@@ -114,6 +115,17 @@ def _edits(item, text):
     return best
 
 
+def _whole_edits(item, text):
+    """Fewest edits between the item and the whole text."""
+    row = list(range(len(item) + 1))
+    for place, char in enumerate(text, 1):
+        new = [place]
+        for k, own in enumerate(item, 1):
+            new.append(min(row[k] + 1, new[-1] + 1, row[k - 1] + (own != char)))
+        row = new
+    return row[-1]
+
+
 def test_matches_equal_those_of_the_plain_edit_distance():
     draw = random.Random(3)
     items = ["".join(draw.choice("abc ") for _ in range(60)) for _ in range(4)]
@@ -124,7 +136,17 @@ def test_matches_equal_those_of_the_plain_edit_distance():
             text[draw.randrange(len(text))] = draw.choice(["", "x", "ab"])
         text = "".join(text)
         expected = {(item, edits) for item in items if (edits := _edits(item, text)) <= 6}
-        assert {match[:2] for match in passages.matches(text)} == expected
+        found = passages.matches(text)
+        assert {match[:2] for match in found} == expected
+        assert all(_whole_edits(item, text[start:end]) == edits for item, edits, start, end in found)
+
+
+def test_edited_matches_begin_where_the_item_does():
+    item = "a benchmark question made up for this test"
+    places = lambda text: [match[1:] for match in Passages([item]).matches(text)]
+    assert places(f"xyz {item.replace('question', 'qestion')} end") == [(1, 4, 3 + len(item))]
+    assert places(f"xyz {item.replace('made', 'maadee')} end") == [(2, 4, 6 + len(item))]
+    assert places(item[2:]) == [(2, 0, len(item) - 2)]
 
 
 # Addresses and numbers below are made up for the tests.
