@@ -30,14 +30,16 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time, utc_date, utc_text
 from platelake.operators.frames import event_time_sql
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LOOKUP_TABLES
+from platelake.session import written
 
 DEFAULT_LIMIT = 100
 _DIGITS = re.compile(r"[0-9]+")
@@ -122,11 +124,11 @@ def _term(name: str, kind: str, value) -> Column:
     if kind == "timestamp":
         return col == parse_event_time(F.lit(value))
     if kind in ("bigint", "int"):
-        if isinstance(value, float) and not value.is_integer():
-            return F.lit(False)
-        return col == F.lit(int(value))
+        # Numbers that the column cannot hold match nothing.
+        whole = isinstance(value, int) or value.is_integer()
+        return col == F.lit(int(value)) if whole and -(2**63) <= value < 2**63 else F.lit(False)
     if kind == "double":
-        return col == F.lit(float(value))
+        return col == F.lit(float(value)) if abs(value) <= sys.float_info.max else F.lit(False)
     return col == F.lit(value)
 
 
@@ -140,12 +142,24 @@ def filter_equals(df: DataFrame, terms: list[tuple[str, str, object]]) -> DataFr
 def limit_rows(df: DataFrame, n: int = DEFAULT_LIMIT, order_by: list[str] | None = None) -> DataFrame:
     """At most ``n`` rows; ordered first when ``order_by`` is given (a top-k, not a full sort).
 
-    Spark counts limits in 32 bits. A larger limit is more than any client can
-    take, and leaves the result as it is.
+    Spark counts limits in 32 bits. Beyond that, rows are numbered by their
+    place in their task's output and the outputs before it.
     """
     if order_by:
         df = df.orderBy(*order_by)
-    return df.limit(n) if n <= _LARGEST_LIMIT else df
+    return df.limit(n) if n <= _LARGEST_LIMIT else _first_rows(df, n)
+
+
+def _first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows, however many."""
+    rows = written(df.withColumn("_row", F.monotonically_increasing_id()), "lookup")
+    # The id holds the task's number above the row's place in its output.
+    task = F.shiftright("_row", 33).alias("_task")
+    before = F.sum("rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    counts = rows.groupBy(task).agg(F.count("*").alias("rows")).select("_task", F.coalesce(before, F.lit(0)).alias("_before"))
+    # One row for each task.
+    placed = rows.withColumn("_task", task).join(F.broadcast(counts), "_task")
+    return placed.where(F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1) < F.lit(min(n, 2**63 - 1))).select(*df.columns)
 
 
 def to_json_records(df: DataFrame) -> DataFrame:

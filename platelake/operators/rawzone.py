@@ -66,8 +66,12 @@ def basename_collisions(logs: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(logs: DataFrame) -> DataFrame:
-    """Field paths and JSON value types seen in the files' first objects, and since when."""
-    entries = logs.select("modified_at", F.inline(json_field_types(file_text(F.col("content")))))
+    """Field paths and JSON value types seen in the files' first objects, and since when.
+
+    Files that do not begin with a complete object have none.
+    """
+    text = file_text(F.col("content"))
+    entries = logs.where(begins_with_object(text)).select("modified_at", F.inline(json_field_types(text)))
     return entries.groupBy("field_path", "json_type").agg(
         F.count(F.lit(1)).alias("files"),
         F.min("modified_at").alias("first_seen"),

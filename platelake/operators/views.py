@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platelake.functions import box_corners, first_field
+from platelake.functions import box_corners, first_field, flatten_fields
 from platelake.functions.nested import confidence_pair
 from platelake.operators.frames import FRAMES_CTE_SQL
 
+
 def _raw_time():
     return F.col("timestamp").alias("createDate")
 
@@ -59,11 +60,9 @@ def car_box_view(det: DataFrame) -> DataFrame:
 
 
 def car_confidence_view(det: DataFrame) -> DataFrame:
-    return det.select(
-        F.col("frame_id"),
-        F.col("plate.car.confidence").alias("globalConfidence"),
-        _raw_time(),
-    )
+    return flatten_fields(det, {
+        "frame_id": "frame_id", "globalConfidence": "plate.car.confidence", "createDate": "timestamp",
+    })
 
 
 def country_view(det: DataFrame) -> DataFrame:

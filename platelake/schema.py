@@ -50,6 +50,14 @@ FRAME_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
+# Frames with the fields that recognisers added later.
+EVOLVED_FRAME_SCHEMA = T.StructType([
+    T.StructField("frame_id", T.LongType()),
+    T.StructField("latency", T.DoubleType()),
+    T.StructField("plates", T.ArrayType(T.StructType([*PLATE_SCHEMA.fields, T.StructField("plateType", T.StringType())]))),
+    T.StructField("timestamp", T.StringType()),
+])
+
 # Storage-only partition column of staging and lake folders.
 EVENT_DATE = "event_date"
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platelake.functions import parse_event_time
-from platelake.operators import hygiene, lookup
+from platelake.operators import hygiene, lookup, rawzone
 from platelake.plans import ingest_jobs, jobs
 from platelake.schema import FRAME_SCHEMA
 from platelake.sources import lake, logs
@@ -118,3 +118,46 @@ def test_country_table_holds_the_first_reading(spark, scratch):
     spark.createDataFrame([frame], FRAME_SCHEMA).write.parquet(f"{scratch}/frames.parquet")
     rows = jobs.country_table(spark, scratch).select("frame_id", "country", "countryState", "countryCode", "countryConfidence").collect()
     assert {tuple(r) for r in rows} == {(7, "France", "Alsace", "FR", 98.5), (7, None, None, None, None)}
+
+
+def test_files_that_hold_no_single_object_are_judged_alike(spark, scratch):
+    files = {
+        "list.json": '[{"frame_id": 1}, {"frame_id": 2}]', "deep.json": f'{{"frame_id": 3, "more": {"[" * 5000}{"]" * 5000}}}',
+        "number.json": f'{{"frame_id": {"9" * 1500}}}', "good.json": '{"frame_id": 4, "latency": "n/a", "plates": [{"plateType": 5}]}',
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    bad = set(files) - {"good.json"}
+    read = logs.read_logs(spark, scratch).collect()
+    assert len(read) == len(files) and {r["path"] for r in read if r["corrupt"]} == bad
+    evolved = logs.read_evolved_logs(spark, scratch).collect()
+    assert [(r["path"], r["frame_id"], r["latency"]) for r in evolved] == [("good.json", 4, None)]
+    landed = logs.land_raw_logs(spark, scratch).select(F.col("source_path").alias("path"), "length", "content", F.current_timestamp().alias("modified_at"))
+    assert {r["path"] for r in rawzone.corrupt_log_files(landed).collect()} == bad
+    assert {r["files"] for r in rawzone.schema_drift_report(landed).collect()} == {1}
+    streamed = ingest.stream_logs(spark, scratch, f"{scratch}/flow", f"{scratch}/aside", f"{scratch}/progress")
+    assert [r["frame_id"] for r in streamed.collect()] == [4]
+    assert {r["path"] for r in spark.read.parquet(f"{scratch}/aside").collect()} == bad
+
+
+def test_numbers_that_no_column_holds_match_nothing(spark):
+    table = spark.createDataFrame([(1, 5, "red", 99.0, None)], "color_id long, frame_id long, Name string, Confidence double, createDateTime timestamp")
+    found = lambda **filters: lookup.lookup({"color": table}, "color", filters).count()
+    assert [found(frame_id=5), found(frame_id=5.0), found(Confidence=99)] == [1, 1, 1]
+    assert [found(frame_id=v) for v in (10**30, -(10**30), 1e30, 5.5)] == [0] * 4 and found(Confidence=10**400) == 0
+
+
+def test_limits_beyond_32_bits_cut_the_result(spark):
+    rows = spark.range(1000, numPartitions=7).where("id % 3 > 0")
+    assert lookup.limit_rows(rows, 2**40).count() == rows.count()
+    first = lookup._first_rows(rows.orderBy("id"), 100)
+    assert sorted(r["id"] for r in first.collect()) == [r["id"] for r in rows.orderBy("id").limit(100).collect()]
+
+
+def test_empty_files_are_found_at_any_depth(spark, scratch):
+    names = ["a.json", "x/b.json", "x/y/z/c.json", "x/y/d.txt", "_hidden/e.json", ".f.json"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        open(f"{scratch}/{name}", "w").close()
+    assert {r["path"] for r in logs.empty_files(spark, scratch).collect()} == set(names[:3])
