@@ -35,8 +35,8 @@ def frame_checks(frames: DataFrame) -> DataFrame:
 COPIES_PER_TASK = 100_000
 
 
-def quarantine_frames(frames: DataFrame) -> DataFrame:
-    """Every frame row that breaks a rule, with ``reasons`` sorted.
+def quarantine_frames(checks: DataFrame) -> DataFrame:
+    """Every frame row that breaks a rule, with ``reasons`` sorted, from :func:`frame_checks`.
 
     Of each group of identical rows one copy is kept; the others are
     'repeat'. Copies are regenerated from the per-row count, so the output
@@ -45,7 +45,7 @@ def quarantine_frames(frames: DataFrame) -> DataFrame:
     tasks before expanding, so one row repeated by a large share of the input
     is not written by a single task.
     """
-    checked = frame_checks(frames).where((F.size("problems") > 0) | (F.col("copies") > 1))
+    checked = checks.where((F.size("problems") > 0) | (F.col("copies") > 1))
     chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_PER_TASK)))
     ranges = (
         checked.select("*", chunk.alias("chunk"))
@@ -60,9 +60,9 @@ def quarantine_frames(frames: DataFrame) -> DataFrame:
     return copies.select(*FRAME_COLUMNS, reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
-def clean_frames(frames: DataFrame) -> DataFrame:
-    """One copy of every frame row that breaks no rule - what goes on to staging."""
-    return frame_checks(frames).where(F.size("problems") == 0).select(*FRAME_COLUMNS)
+def clean_frames(checks: DataFrame) -> DataFrame:
+    """One copy of every frame row that breaks no rule in :func:`frame_checks` - what goes on to staging."""
+    return checks.where(F.size("problems") == 0).select(*FRAME_COLUMNS)
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ rows - the null-time group, for instance - cannot skew the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions import utc_date
@@ -97,9 +97,8 @@ def orphans(child: DataFrame, parent: DataFrame, key_pairs: list[tuple[str, str]
 _CAR_TO_BODY = [("bodyStyle", "Name"), ("createDateTime", "createDateTime")]
 
 
-def _orphan_key_counts(car: DataFrame, body_style: DataFrame, null_safe: bool, by_date: bool = False) -> DataFrame:
-    keys = ["bodyStyle", "createDateTime"] + ([EVENT_DATE] if by_date else [])
-    car_keys = car.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+def _orphan_key_counts(car: DataFrame, body_style: DataFrame, null_safe: bool) -> DataFrame:
+    car_keys = car.groupBy("bodyStyle", "createDateTime").agg(F.count(F.lit(1)).alias("n"))
     parent = body_style.select("Name", "createDateTime")
     return orphans(car_keys, parent, _CAR_TO_BODY, null_safe)
 
@@ -133,41 +132,26 @@ def orphan_cars(car: DataFrame, body_style: DataFrame) -> DataFrame:
 def daily_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per event date (null included): detections, car and plate rows, orphans, null body styles.
 
-    Each table is aggregated by date on its own and the small per-date
-    results are stacked and summed, so no table is joined to another.
+    Body styles and cars are counted together by body style and time. A group
+    then shows by itself whether its cars are orphans, so no table is joined
+    and each is read once.
     """
-    def dated(df: DataFrame) -> DataFrame:
-        if EVENT_DATE in df.columns:
-            return df
-        return df.withColumn(EVENT_DATE, utc_date("createDateTime"))
-
-    zero = F.lit(0).cast("bigint")
-    bs = dated(tables["bodyStyle"])
-    car = dated(tables["car"])
-    plate = dated(tables["plate"])
-    parts = [
-        bs.groupBy(EVENT_DATE).agg(
-            F.count(F.lit(1)).alias("detections"),
-            F.count(F.when(F.col("Name").isNull(), 1)).alias("null_body_style"),
-        ).select(EVENT_DATE, "detections", zero.alias("car_rows"), zero.alias("plate_rows"),
-                 zero.alias("orphans"), "null_body_style"),
-        car.groupBy(EVENT_DATE).agg(F.count(F.lit(1)).alias("car_rows"))
-        .select(EVENT_DATE, zero.alias("detections"), "car_rows", zero.alias("plate_rows"),
-                zero.alias("orphans"), zero.alias("null_body_style")),
-        plate.groupBy(EVENT_DATE).agg(F.count(F.lit(1)).alias("plate_rows"))
-        .select(EVENT_DATE, zero.alias("detections"), zero.alias("car_rows"), "plate_rows",
-                zero.alias("orphans"), zero.alias("null_body_style")),
-        _orphan_key_counts(car, bs, null_safe=False, by_date=True)
-        .groupBy(EVENT_DATE).agg(F.sum("n").alias("orphans"))
-        .select(EVENT_DATE, zero.alias("detections"), zero.alias("car_rows"), zero.alias("plate_rows"),
-                F.col("orphans").cast("bigint").alias("orphans"), zero.alias("null_body_style")),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    sums = [F.sum(c).cast("bigint").alias(c)
-            for c in ("detections", "car_rows", "plate_rows", "orphans", "null_body_style")]
-    return stacked.groupBy(EVENT_DATE).agg(*sums)
+    names = ("detections", "car_rows", "plate_rows", "orphans", "null_body_style")
+
+    def counted(df: DataFrame, name: str, *keys: Column) -> DataFrame:
+        date = F.col(EVENT_DATE) if EVENT_DATE in df.columns else utc_date("createDateTime").alias(EVENT_DATE)
+        return df.select(date, *keys, *(F.lit(int(name == n)).cast("bigint").alias(n) for n in names))
+
+    time = F.col("createDateTime")
+    keyed = counted(tables["bodyStyle"], "detections", F.col("Name").alias("style"), time).union(
+        counted(tables["car"], "car_rows", F.col("bodyStyle").alias("style"), time)
+    ).groupBy(EVENT_DATE, "style", "createDateTime").agg(F.sum("detections").alias("detections"), F.sum("car_rows").alias("car_rows"))
+    unmatched = F.col("style").isNull() | time.isNull() | (F.col("detections") == 0)
+    groups = keyed.select(
+        EVENT_DATE, "detections", "car_rows", F.lit(0).cast("bigint").alias("plate_rows"), F.when(unmatched, F.col("car_rows")).otherwise(0).alias("orphans"),
+        F.when(F.col("style").isNull(), F.col("detections")).otherwise(0).alias("null_body_style"),
+    )
+    return groups.union(counted(tables["plate"], "plate_rows")).groupBy(EVENT_DATE).agg(*(F.sum(name).alias(name) for name in names))
 
 
 def validate_lake(spark: SparkSession, tables: dict[str, DataFrame], expected: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ before it compares them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.operators.components import component_roots
 from platelake.operators.frames import EVENT_TIME_SQL, VEHICLE_SIGHTINGS_SQL, explode_detections, vehicle_sightings
+from platelake.operators.hygiene import FRAME_COLUMNS, row_fingerprint
 from platelake.session import written
 
 _SINGLE = ("countryName", "color", "bodyStyle", "year")
@@ -110,6 +111,38 @@ def resolve_plate_misreads(frames: DataFrame, window_seconds: float = 10) -> Dat
     )
 
 
+def confidence_reliability(frames: DataFrame) -> DataFrame:
+    """How often readings of one plate text agree, by attribute and ten-percent band of confidence.
+
+    A reading's agreement is the share of the text's other readings of that
+    attribute that have the same name. Exact copies of a frame count once.
+    Readings without a name, a text or another reading are left out.
+    ``band`` is the lower end of the band, null for a confidence outside 0 to
+    100.
+    """
+    car = F.col("plate.car")
+    first = {
+        "country": (F.get("plate.country", F.lit(0)), "name"), "bodyStyle": (F.get(car["bodyStyle"], F.lit(0)), "name"),
+        "color": (F.get(car["color"], F.lit(0)), "name"), "make": (F.get(car["makeModelYear"], F.lit(0)), "make"),
+    }
+    readings = F.array(*(
+        F.struct(F.lit(attribute).alias("attribute"), value[name].alias("name"), value["confidence"].alias("confidence"))
+        for attribute, (value, name) in first.items()
+    ))
+    # Copies meet as fingerprints with a few values, not as nested frames.
+    found = frames.select(row_fingerprint(*FRAME_COLUMNS).alias("row"), F.posexplode("plates").alias("place", "plate")).select(
+        "row", "place", F.col("plate.text").alias("text"), F.inline(readings)
+    ).where((F.length("text") > 0) & (F.length("name") > 0)).distinct()
+    confidence = F.col("confidence")
+    band = F.when(confidence.between(0, 100), F.least(F.floor(confidence / 10) * 10, F.lit(90))).cast("int")
+    counted = found.groupBy("attribute", "text", "name", band.alias("band")).agg(F.count("*").alias("n"))
+    same = F.sum("n").over(Window.partitionBy("attribute", "text", "name"))
+    every = F.sum("n").over(Window.partitionBy("attribute", "text"))
+    return counted.select("attribute", "band", "n", same.alias("same"), every.alias("every")).where("every > 1").groupBy(
+        "attribute", "band"
+    ).agg(F.sum("n").alias("readings"), (F.sum(F.col("n") * (F.col("same") - 1) / (F.col("every") - 1)) / F.sum("n")).alias("agreement"))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 def _most_read(column: str) -> str:
@@ -142,3 +175,20 @@ reach AS (SELECT text AS a, text AS b FROM n UNION SELECT r.a, l.b FROM reach r
 SELECT r.a AS plateText, min(own.detections) AS detections,
        first(r.b ORDER BY other.detections DESC, r.b) AS vehicleText
 FROM reach r JOIN n own ON own.text = r.a JOIN n other ON other.text = r.b GROUP BY r.a"""
+
+CONFIDENCE_RELIABILITY_SQL = """WITH p AS (
+  SELECT row_number() OVER () AS place, p FROM (SELECT unnest(plates) AS p FROM (SELECT DISTINCT * FROM frames))
+),
+r AS (
+  SELECT 'country' AS attribute, place, p.text AS text, p.country[1].name AS name, p.country[1].confidence AS c FROM p
+  UNION ALL SELECT 'bodyStyle', place, p.text, p.car.bodyStyle[1].name, p.car.bodyStyle[1].confidence FROM p
+  UNION ALL SELECT 'color', place, p.text, p.car.color[1].name, p.car.color[1].confidence FROM p
+  UNION ALL SELECT 'make', place, p.text, p.car.makeModelYear[1].make, p.car.makeModelYear[1].confidence FROM p
+),
+n AS (
+  SELECT attribute, c, count(*) OVER (PARTITION BY attribute, text, name) AS same, count(*) OVER (PARTITION BY attribute, text) AS every
+  FROM r WHERE text <> '' AND name <> ''
+)
+SELECT attribute, CAST(CASE WHEN c BETWEEN 0 AND 100 THEN least(floor(c / 10) * 10, 90) END AS INTEGER) AS band,
+       count(*) AS readings, avg((same - 1) / (every - 1)) AS agreement
+FROM n WHERE every > 1 GROUP BY 1, 2"""

@@ -201,6 +201,10 @@ def resolve_plate_misreads(spark: SparkSession, source: str) -> DataFrame:
     return ve.resolve_plate_misreads(read_frames(spark, source, ["text"]))
 
 
+def confidence_reliability(spark: SparkSession, source: str) -> DataFrame:
+    return ve.confidence_reliability(read_frames(spark, source))
+
+
 def camera_travel_times(spark: SparkSession, source: str) -> DataFrame:
     return travel.camera_travel_times(read_source(spark, source, "log_files"))
 
@@ -327,10 +331,10 @@ def export_lookup_csv(spark: SparkSession, source: str, country: str = "France")
 
 def quarantine_bad_frames(spark: SparkSession, source: str) -> DataFrame:
     """Write quarantined frames (with reasons) and clean frames; return the quarantine summary."""
-    frames = read_frames(spark, source)
+    checks = written(hy.frame_checks(read_frames(spark, source)), "checked-frames")
     out = fresh_folder(spark, "frame-checks")
-    hy.quarantine_frames(frames).write.mode("overwrite").parquet(f"{out}/quarantine")
-    lake_jobs.stage_frames(hy.clean_frames(frames), f"{out}/clean")
+    hy.quarantine_frames(checks).write.mode("overwrite").parquet(f"{out}/quarantine")
+    lake_jobs.stage_frames(hy.clean_frames(checks), f"{out}/clean")
     return hy.quarantine_summary(spark.read.parquet(f"{out}/quarantine"))
 
 

@@ -122,7 +122,7 @@ def test_quarantine_regenerates_every_copy_of_a_hot_row(spark, monkeypatch):
     monkeypatch.setattr(hy, "COPIES_PER_TASK", 3)
     hot = {"frame_id": 9, "timestamp": "2024-03-01 08:00:00", "plates": [{"text": "HOT1"}]}
     rows = [hot] * 8 + [GOLDEN[3], GOLDEN[3], GOLDEN[0]]
-    out = hy.quarantine_frames(spark.createDataFrame(rows, FRAME_SCHEMA)).collect()
+    out = hy.quarantine_frames(hy.frame_checks(spark.createDataFrame(rows, FRAME_SCHEMA))).collect()
     hot_rows = [r for r in out if r["frame_id"] == 9]
     assert len(hot_rows) == 7 and all(r["reasons"] == ["repeat"] for r in hot_rows)
     empty = sorted(r["reasons"] for r in out if r["frame_id"] == 4)

@@ -29,6 +29,7 @@ CASES = [
     (jobs.heavy_hitter_plates_approx, traffic.HEAVY_HITTER_PLATES_SQL),
     (jobs.populate_dashboard, traffic.DASHBOARD_SQL),
     (jobs.vehicle_registry, vehicles.VEHICLE_REGISTRY_SQL),
+    (jobs.confidence_reliability, vehicles.CONFIDENCE_RELIABILITY_SQL),
     (jobs.resolve_plate_misreads, vehicles.RESOLVE_PLATE_MISREADS_SQL),
     (jobs.integrity_report, quality.INTEGRITY_REPORT_SQL),
     (jobs.integrity_report_null_safe, quality.INTEGRITY_REPORT_NULL_SAFE_SQL),
@@ -55,6 +56,7 @@ def test_matches_reference_sql(spark, sf, job, sql):
     (jobs.daily_traffic, traffic.DAILY_TRAFFIC_SQL),
     (jobs.populate_dashboard, traffic.DASHBOARD_SQL),
     (jobs.vehicle_registry, vehicles.VEHICLE_REGISTRY_SQL),
+    (jobs.confidence_reliability, vehicles.CONFIDENCE_RELIABILITY_SQL),
     (jobs.resolve_plate_misreads, vehicles.RESOLVE_PLATE_MISREADS_SQL),
     (jobs.integrity_report, quality.INTEGRITY_REPORT_SQL),
     (jobs.quarantine_bad_frames, hygiene.QUARANTINE_BAD_FRAMES_SQL),
