@@ -14,9 +14,8 @@ restarted without loss or repeats:
 Sinks are ``foreachBatch`` writers that partition each table by
 ``event_date`` and by the micro-batch id and use dynamic partition
 overwrite: a batch that is replayed after a failure rewrites exactly its own
-partitions, which makes the write idempotent. Ids are
-``batch_id * 2^44 + monotonically_increasing_id()``, unique across batches;
-a batch spread over more than 2048 tasks fails loudly instead of reusing ids.
+partitions, which makes the write idempotent. Ids hold the batch's number
+above a number of the row within its batch, so they are unique across batches.
 """
 
 from __future__ import annotations
