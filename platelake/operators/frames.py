@@ -27,9 +27,13 @@ def frame_event_times(frames: DataFrame) -> DataFrame:
 
 
 def with_event_time(frames: DataFrame) -> DataFrame:
-    """Frames with createDateTime and event_date appended (the nested plates kept)."""
-    ts = parse_event_time("timestamp")
-    return frames.withColumn("createDateTime", ts).withColumn(EVENT_DATE, utc_date(ts))
+    """Frames with createDateTime and event_date appended (the nested plates kept).
+
+    A createDateTime that the frames already have, such as a repaired one, stays.
+    """
+    if "createDateTime" not in frames.columns:
+        frames = frames.withColumn("createDateTime", parse_event_time("timestamp"))
+    return frames.withColumn(EVENT_DATE, utc_date("createDateTime"))
 
 
 def explode_detections(frames: DataFrame) -> DataFrame:
@@ -40,10 +44,8 @@ def explode_detections(frames: DataFrame) -> DataFrame:
     give repeated detections. If ``frames`` already carries createDateTime
     (for instance staging read back), it is reused instead of re-parsed.
     """
-    if "createDateTime" not in frames.columns:
+    if not {"createDateTime", EVENT_DATE} <= set(frames.columns):
         frames = with_event_time(frames)
-    elif EVENT_DATE not in frames.columns:
-        frames = frames.withColumn(EVENT_DATE, utc_date("createDateTime"))
     return frames.select(
         F.col("frame_id").cast("bigint").alias("frame_id"),
         F.posexplode("plates").alias("plate_idx", "plate"),

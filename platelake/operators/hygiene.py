@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platelake.functions import list_size, parse_event_time, utc_date
-from platelake.operators.frames import FRAMES_CTE_SQL
+from platelake.functions import list_size, parse_event_time
+from platelake.operators.frames import FRAMES_CTE_SQL, with_event_time
 from platelake.schema import EVENT_DATE, FRAME_SCHEMA
 
 FRAME_COLUMNS = [f.name for f in FRAME_SCHEMA.fields]
@@ -114,13 +114,13 @@ def retention_tiers(frames: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     hot_from = _months_before(as_of, hot_months)
     archive_from = _months_before(as_of, archive_months)
-    ts = parse_event_time("timestamp")
+    ts = F.col("createDateTime")
     tier = (
         F.when(ts.isNull() | (ts >= F.lit(hot_from)), F.lit("hot"))
         .when(ts >= F.lit(archive_from), F.lit("archive"))
         .otherwise(F.lit("expired"))
     )
-    return frames.select(*FRAME_COLUMNS, utc_date(ts).alias(EVENT_DATE), tier.alias("tier"))
+    return with_event_time(frames).select(*FRAME_COLUMNS, EVENT_DATE, tier.alias("tier"))
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------

@@ -211,6 +211,13 @@ def _is_numeric_type(t: Column) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def request_body(body: Column) -> Column:
+    """The one JSON value of a request's body as a variant; null if it is not exactly one."""
+    # As the only element of a list, a body cannot hide a second value or other text behind the first.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def classify_requests(requests: DataFrame, columns: Mapping[str, list[tuple[str, str]]] | None = None) -> DataFrame:
     """Per request: table, filters (map of column -> variant), limit, reason (null when accepted).
 
@@ -219,9 +226,7 @@ def classify_requests(requests: DataFrame, columns: Mapping[str, list[tuple[str,
     """
     columns = columns or LAKE_COLUMNS
     reqs = requests.dropDuplicates(["request_id"])
-    # As the only element of a list, a body cannot hide a second value or other text behind the first.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    v = F.when(F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1, F.try_variant_get(listed, "$[0]", "variant"))
+    v = request_body(F.col("body"))
     body_type = F.schema_of_variant(v)
     tv = F.try_variant_get(v, "$.table_name", "variant")
     table = F.try_variant_get(tv, "$", "string")

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platelake.operators import clocks
 from platelake.operators import frames as fr
 from platelake.operators import hygiene as hy
 from platelake.operators import rawzone as rz
 from platelake.operators import lookup as lu
 from platelake.operators import quality as q
+from platelake.operators import suggestions as su
 from platelake.operators import tables as tb
 from platelake.operators import traffic as tr
 from platelake.operators import travel
@@ -209,6 +211,10 @@ def camera_travel_times(spark: SparkSession, source: str) -> DataFrame:
     return travel.camera_travel_times(read_source(spark, source, "log_files"))
 
 
+def suggest_plates(spark: SparkSession, source: str) -> DataFrame:
+    return su.suggest_plates(read_source(spark, source, "lookup_requests"), read_frames(spark, source, ["text"]))
+
+
 # -- the lake and its checks ---------------------------------------------------
 
 TABLE_FIELDS = {
@@ -390,3 +396,10 @@ def vehicle_dwell_sessions(spark: SparkSession, source: str) -> DataFrame:
 
 def camera_frame_rate_gaps(spark: SparkSession, source: str) -> DataFrame:
     return rz.camera_frame_rate_gaps(read_source(spark, source, "log_files"))
+
+
+def repair_event_times(spark: SparkSession, source: str) -> DataFrame:
+    """Stage the frames of all log files under believable times and return each file's time."""
+    staging = fresh_folder(spark, "repaired-staging")
+    lk.write_table(clocks.with_believable_times(read_source(spark, source, "log_files")), staging)
+    return spark.read.parquet(staging).select("path", F.col("createDateTime").alias("event_time"), "source")
