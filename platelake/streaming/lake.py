@@ -16,11 +16,16 @@ Sinks are ``foreachBatch`` writers that partition each table by
 overwrite: a batch that is replayed after a failure rewrites exactly its own
 partitions, which makes the write idempotent. Ids hold the batch's number
 above a number of the row within its batch, so they are unique across batches.
+
+Files of many batches may be merged while no stream runs. Merged rows lie in a
+partition whose negative number tells the last batch in it. A stream that
+starts again writes to the merged lake and leaves out a batch that it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platelake.operators.frames import explode_detections
@@ -28,8 +33,9 @@ from platelake.operators.tables import (
     CAR_KEY, PLATE_KEY, body_style_rows, car_sightings, color_rows, country_rows,
     make_model_year_rows, plate_sightings,
 )
-from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES, staging_schema
+from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES, lake_schema, staging_schema
 from platelake.sources.lake import read_table, table_path
+from platelake.sources.versions import current
 
 BATCH = "batch_id"
 # Rows that a batch may have, as a power of two; this leaves ids for eight million batches.
@@ -61,6 +67,32 @@ def _with_batch_id(df: DataFrame, table: str, batch_id: int) -> DataFrame:
     return numbered.select(ident.alias(cols[0]), *cols[1:], EVENT_DATE, F.lit(batch_id).cast("bigint").alias(BATCH))
 
 
+def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table with its partition columns; the batch is null in tables that no stream wrote."""
+    return spark.read.schema(lake_schema(table, with_event_date=True).add(BATCH, "long")).parquet(table_path(root, table))
+
+
+def merged_batches(last: int) -> int:
+    """The partition number of merged rows, ``last`` being the last batch among them."""
+    return -last - 1
+
+
+def last_batch() -> Column:
+    """The last batch among rows, merged ones included."""
+    return F.max(F.greatest(F.col(BATCH), -F.col(BATCH) - 1))
+
+
+def _last_merged(spark: SparkSession, root: str, table: str) -> int:
+    """The last batch that merged files of a table hold; -1 if there are none."""
+    try:
+        merged = stored_rows(spark, root, table).where(F.col(BATCH) < 0).agg(last_batch()).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return -1 if merged is None else merged
+
+
 def _write_batch(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -94,12 +126,15 @@ def stream_facts(spark: SparkSession, source: str, root: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, trigger_once: bool = False) -> None:
     """Append every detection to the four per-detection tables."""
     det = explode_detections(staged_frame_stream(spark, source, max_files_per_trigger))
+    folder = current(spark, root)
+    merged = {table: _last_merged(spark, folder, table) for table in _FACTS}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for table, rows in _FACTS.items():
-                _write_numbered(rows(batch), root, table, batch_id)
+                if batch_id > merged[table]:
+                    _write_numbered(rows(batch), folder, table, batch_id)
         finally:
             batch.unpersist()
 
@@ -123,8 +158,14 @@ def stream_deduplicated(spark: SparkSession, source: str, root: str, checkpoint:
     else:
         raise ValueError(f"{table} is not deduplicated")
 
+    folder = current(spark, root)
+    merged = _last_merged(spark, folder, table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_numbered(batch, root, table, batch_id)
+        if batch_id > merged:
+            _write_numbered(batch, folder, table, batch_id)
+        else:  # its keys still have to reach the state
+            batch.write.format("noop").mode("overwrite").save()
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{table}")
     _start(writer, trigger_once)
@@ -137,7 +178,7 @@ def stream_lake(spark: SparkSession, source: str, root: str, checkpoint: str,
     for table in ("car", "plate"):
         stream_deduplicated(spark, source, root, checkpoint, table, max_files_per_trigger, trigger_once)
     parts = [
-        read_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        read_table(spark, current(spark, root), t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in LAKE_TABLES
     ]
     out = parts[0]
@@ -150,4 +191,4 @@ def stream_plate_table(spark: SparkSession, source: str, root: str, checkpoint:
                        max_files_per_trigger: int | None = None, trigger_once: bool = False) -> DataFrame:
     """Deduplicated plate sightings across all batches; returns the plate table read back."""
     stream_deduplicated(spark, source, root, checkpoint, "plate", max_files_per_trigger, trigger_once)
-    return read_table(spark, root, "plate")
+    return read_table(spark, current(spark, root), "plate")
