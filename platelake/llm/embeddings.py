@@ -23,7 +23,7 @@ from platelake.session import written
 
 #: Vectors per pivot on average, and the most pivots there are.
 CELL_VECTORS, MOST_PIVOTS = 10_000, 4_096
-#: Vectors that a task compares with all others of a cell; a larger cell is dealt out.
+#: Vectors in a chunk; a task compares two chunks of a cell, or one and its first guests.
 CHUNK_VECTORS = 4_096
 _VISITORS = 1_024
 
@@ -96,14 +96,26 @@ def _linked(nodes: DataFrame, reach: float, least_cosine: float) -> DataFrame:
         "node binary, copies bigint, unit binary, home string, cells array<string>",
     )
     visits = written(visits, "visits")
+    dealt = visits.select("node", "copies", "unit", "home", F.explode("cells").alias("cell"))
+    at_home = F.col("cell") == F.col("home")
+    chunks = lambda rows: F.ceil(F.count(F.when(rows, 1)) / CHUNK_VECTORS).cast("int")
     # One row per pivot and vector length.
-    sizes = F.broadcast(visits.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / CHUNK_VECTORS).cast("int").alias("chunks")))
-    dealt = visits.select("node", "copies", "unit", "home", F.explode("cells").alias("cell")).join(sizes, "cell")
-    own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    last = F.when(F.col("cell") == F.col("home"), own).otherwise(F.col("chunks") - 1)
-    cells = dealt.withColumn("own", own).withColumn("chunk", F.explode(F.sequence(F.lit(0), last))).select(
-        F.xxhash64("cell", "chunk").alias("cell"),
-        ((F.col("cell") != F.col("home")) | (F.col("chunk") != F.col("own"))).alias("visitor"), "node", "copies", "unit",
+    sizes = F.broadcast(dealt.groupBy("cell").agg(chunks(at_home).alias("homes"), chunks(~at_home).alias("guests")))
+    # Each chunk of a cell meets itself, every other one and every chunk of guests in a task of its own.
+    # The first guests go where a chunk meets itself; the others are numbered on from the last chunk.
+    homes, guests, own = F.col("homes"), F.col("guests"), F.col("own")
+    place = F.pmod(F.xxhash64("node"), F.when(at_home, homes).otherwise(guests)).cast("int")
+    numbered = dealt.join(sizes, "cell").where("homes > 0").withColumn("own", F.when(at_home, place).otherwise(homes + place - 1))
+    first_guest = ~at_home & (own == homes - 1)
+    all_homes = F.sequence(F.lit(0), homes - 1)
+    meeting = lambda home, other, visitor: F.struct(home.alias("chunk"), other.alias("other"), F.lit(visitor).alias("visitor"))
+    called_on = F.filter(all_homes, lambda home: ~at_home | (home < own))
+    visited = F.transform(called_on, lambda home: meeting(home, F.when(first_guest, home).otherwise(own), True))
+    received = F.when(at_home, F.transform(
+        F.sequence(own, homes - 1 + F.greatest(guests - 1, F.lit(0))), lambda other: meeting(own, other, False)
+    )).otherwise(F.array().cast("array<struct<chunk:int,other:int,visitor:boolean>>"))
+    cells = numbered.select("cell", "node", "copies", "unit", F.inline(F.concat(visited, received))).select(
+        F.xxhash64("cell", "chunk", "other").alias("cell"), "visitor", (F.col("chunk") == F.col("other")).alias("itself"), "node", "copies", "unit"
     )
     return cells.repartition("cell").sortWithinPartitions("cell", "visitor").mapInArrow(
         lambda batches: _cell_links(batches, least_cosine), "node binary, other binary, links bigint"
@@ -183,7 +195,7 @@ def _cell_links(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.
                     if not settled and cell.nodes:
                         meet_at_home()
                     yield finish()
-                cell, current, settled = _Cell(), key, False
+                cell, current, settled = _Cell(), key, not rows.column("itself")[0].as_py()
             nodes, copies = rows.column("node").to_pylist(), rows.column("copies").to_numpy()
             units = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(len(nodes), -1)
             if not visitor:
