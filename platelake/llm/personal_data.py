@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import random
 import re
-import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,7 +35,6 @@ _PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile("[0-9]")
-_WORD_BEFORE, _WORD_AFTER = re.compile(rf"[{_WORD}]*\Z"), re.compile("[A-Za-z0-9-]*")
 #: What the tagger may add as a phone number, if it has as many digits as one.
 _PHONE = re.compile(
     r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}"  # area code, exchange and line
@@ -51,8 +49,6 @@ _PHONE_FORMS = (
     "(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "(###)###-####",
     "0# ## ## ## ##", "0#-##-##-##-##", "0## #######", "0###/#######", "### ### ###", "### ## ## ##",
 )
-#: Endings of the addresses that the tagger is trained on.
-_TOP_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 Span = tuple[str, int, int]
 
 
@@ -106,22 +102,6 @@ def _variant(kind: str, text: str, draw: random.Random) -> str:
     return text.replace(".", draw.choice([" . ", "[.]", "(.)"]))
 
 
-def _other_names(address: str, around: str, draw: random.Random) -> str:
-    """An e-mail address of the same form with other names in it, so that the tagger learns the form."""
-    words = re.findall("[A-Za-z]{2,12}", around)
-
-    def word() -> str:
-        if words and draw.random() < 0.7:
-            return draw.choice(words)
-        return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 10)))
-
-    def name(_: re.Match) -> str:
-        return word() + (draw.choice("-._") + word() if draw.random() < 0.3 else "")
-
-    names, _, _ = address.rpartition(".")
-    return re.sub("[A-Za-z]+", name, names) + "." + draw.choice(_TOP_DOMAINS)
-
-
 def _window(left: str, middle: str, right: str, tag: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes and classes of one training window."""
     room = max(0, SAMPLE_CHARS - len(middle)) // 2
@@ -186,9 +166,8 @@ def learn_tagger(documents: DataFrame, text_col: str = "text", windows: int = SA
             numbers = f" {date} {draw.randint(0, 23)}:{draw.randint(0, 59):02} {amount} "
             pairs.append(_window(row["before"][:30], numbers, row["before"][30:], 0))
         else:
-            for _ in range(4 if row["kind"] == "email" else 2):
-                found = _other_names(row["found"], row["before"] + row["after"], draw) if row["kind"] == "email" else row["found"]
-                pairs.append(_window(row["before"], _variant(row["kind"], found, draw), row["after"], tag))
+            for _ in range(2):
+                pairs.append(_window(row["before"], _variant(row["kind"], row["found"], draw), row["after"], tag))
     tagger = CharacterTagger(len(KINDS) + 1)
     tagger.train(*map(np.array, zip(*pairs)))
     return tagger
@@ -204,9 +183,6 @@ def _added_spans(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
         kind = KINDS[tags[start] - 1]
         piece = text[start:end]
         start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
-        if kind == "email":  # the words at its ends belong to it as a whole
-            start -= len(_WORD_BEFORE.search(text, max(0, start - SAMPLE_CHARS), start)[0])
-            end = _WORD_AFTER.match(text, end).end()
         if end > start and _plausible(kind, text, start, end) and not any(s[1] < end and start < s[2] for s in known):
             added.append((kind, start, end))
     return added
