@@ -29,3 +29,8 @@ def test_reading_takes_the_tasks_of_a_shuffle(spark, many_files):
     read = logs.read_logs(spark, many_files)
     assert read.rdd.getNumPartitions() <= _tasks(spark)
     assert read.count() == 420 and read.where("corrupt").count() == 42
+
+
+def test_evolved_files_are_read_in_as_many_tasks(spark, many_files):
+    read = logs.read_evolved_logs(spark, many_files)
+    assert read.rdd.getNumPartitions() <= _tasks(spark) and read.count() == 378
