@@ -34,3 +34,8 @@ def test_reading_takes_the_tasks_of_a_shuffle(spark, many_files):
 def test_evolved_files_are_read_in_as_many_tasks(spark, many_files):
     read = logs.read_evolved_logs(spark, many_files)
     assert read.rdd.getNumPartitions() <= _tasks(spark) and read.count() == 378
+
+
+def test_the_raw_zone_has_few_files(spark, many_files, scratch):
+    assert ingest_jobs.land(spark, many_files, f"{scratch}/raw").count() == 420
+    assert len(list(Path(scratch, "raw").glob("*.parquet"))) <= _tasks(spark)
