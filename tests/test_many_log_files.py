@@ -39,3 +39,9 @@ def test_evolved_files_are_read_in_as_many_tasks(spark, many_files):
 def test_the_raw_zone_has_few_files(spark, many_files, scratch):
     assert ingest_jobs.land(spark, many_files, f"{scratch}/raw").count() == 420
     assert len(list(Path(scratch, "raw").glob("*.parquet"))) <= _tasks(spark)
+
+
+def test_corrupt_files_are_set_aside_in_few_files(spark, many_files, scratch):
+    assert ingest_jobs.stage_logs(spark, many_files, f"{scratch}/staged", f"{scratch}/aside").count() == 378
+    assert spark.read.parquet(f"{scratch}/aside").count() == 42
+    assert len(list(Path(scratch, "aside").glob("*.parquet"))) <= _tasks(spark)
