@@ -45,3 +45,8 @@ def test_corrupt_files_are_set_aside_in_few_files(spark, many_files, scratch):
     assert ingest_jobs.stage_logs(spark, many_files, f"{scratch}/staged", f"{scratch}/aside").count() == 378
     assert spark.read.parquet(f"{scratch}/aside").count() == 42
     assert len(list(Path(scratch, "aside").glob("*.parquet"))) <= _tasks(spark)
+
+
+def test_each_prototype_view_has_few_files(spark, many_files, scratch):
+    assert {row["rows"] for row in ingest_jobs.prototype_views(spark, many_files, scratch).collect()} == {378}
+    assert all(len(list(view.glob("*.parquet"))) <= _tasks(spark) for view in Path(scratch).iterdir())
