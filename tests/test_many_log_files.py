@@ -50,3 +50,10 @@ def test_corrupt_files_are_set_aside_in_few_files(spark, many_files, scratch):
 def test_each_prototype_view_has_few_files(spark, many_files, scratch):
     assert {row["rows"] for row in ingest_jobs.prototype_views(spark, many_files, scratch).collect()} == {378}
     assert all(len(list(view.glob("*.parquet"))) <= _tasks(spark) for view in Path(scratch).iterdir())
+
+
+def test_the_whole_flow_lands_few_files(spark, data_dir, many_files, scratch):
+    expected = spark.read.parquet(f"{data_dir}/sf0.001/lake_columns.parquet")
+    lake = {row["table_name"]: row["rows"] for row in ingest_jobs.end_to_end_lake(spark, many_files, scratch, expected).collect()}
+    assert lake["bodyStyle"] == 378 and lake["plate"] == 1
+    assert len(list(Path(scratch, "raw").glob("*.parquet"))) <= _tasks(spark)
