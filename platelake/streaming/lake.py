@@ -24,6 +24,8 @@ starts again writes to the merged lake and leaves out a batch that it holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,10 +33,11 @@ from pyspark.sql import functions as F
 from platelake.operators.frames import explode_detections
 from platelake.operators.tables import (
     CAR_KEY, PLATE_KEY, body_style_rows, car_sightings, color_rows, country_rows,
-    make_model_year_rows, plate_sightings,
+    flatten_detections, make_model_year_rows, plate_sightings,
 )
+from platelake.plans.lake_jobs import write_tables_concurrently
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES, lake_schema, staging_schema
-from platelake.sources.lake import read_table, table_path
+from platelake.sources.lake import read_table, table_path, write_table
 from platelake.sources.versions import current
 
 BATCH = "batch_id"
@@ -49,20 +52,25 @@ _FACTS = {
 }
 
 
-def _with_batch_id(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+def _task_starts(df: DataFrame) -> DataFrame:
+    """How many rows lie in the tasks before each one; one row per task.
+
+    ``df`` has to be persisted, or its tasks could change before its rows are numbered.
+    """
+    tasks = df.groupBy(F.spark_partition_id().alias("_task")).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    return tasks.select("_task", F.coalesce(before, F.lit(0)).alias("_start"))
+
+
+def _with_batch_id(df: DataFrame, starts: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Number the rows of a batch without gaps, in a range of ids that only this batch uses.
 
     A batch that is processed again gets the same range and replaces its own
-    rows. Rows are counted per task first, so any number of tasks will do.
-    ``df`` has to be persisted, or its tasks could change between the two uses.
+    rows. Rows are counted per task first (``starts``), so any number of tasks will do.
     """
     cols = [c for c, _ in LAKE_COLUMNS[table]]
-    tasks = df.groupBy(F.spark_partition_id().alias("_task")).agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
-    # One row per task.
-    starts = F.broadcast(tasks.select("_task", F.coalesce(before, F.lit(0)).alias("_start")))
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = df.withColumns({"_task": F.spark_partition_id(), "_place": place}).join(starts, "_task")
+    numbered = df.withColumns({"_task": F.spark_partition_id(), "_place": place}).join(F.broadcast(starts), "_task")
     ident = F.lit(batch_id << _ID_BITS) + F.col("_start") + F.col("_place")
     return numbered.select(ident.alias(cols[0]), *cols[1:], EVENT_DATE, F.lit(batch_id).cast("bigint").alias(BATCH))
 
@@ -93,21 +101,29 @@ def _last_merged(spark: SparkSession, root: str, table: str) -> int:
     return -1 if merged is None else merged
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EVENT_DATE, BATCH)
-        .parquet(path)
-    )
+def _write_batch(rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]], root: str, batch_id: int) -> None:
+    """Write the tables that are made of a batch's rows, all at once and with few files a day.
 
-
-def _write_numbered(rows: DataFrame, root: str, table: str, batch_id: int) -> None:
+    Each table takes one row from each of ``rows``, so they are counted once for all.
+    """
+    # Spark turns adaptive execution off for a stream with state. Its rows are
+    # fixed by now, and without it each task would write a file for every day.
+    conf, adaptive = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(adaptive)
+    conf.set(adaptive, True)
     rows.persist()
+    starts = _task_starts(rows).persist()
     try:
-        _write_batch(_with_batch_id(rows, table, batch_id), table_path(root, table))
+        starts.count()
+        write_tables_concurrently({
+            table: (lambda t=table, make=make: write_table(
+                _with_batch_id(make(rows), starts, t, batch_id), table_path(root, t), [EVENT_DATE, BATCH], dynamic=True
+            )) for table, make in tables.items()
+        })
     finally:
+        starts.unpersist()
         rows.unpersist()
+        conf.set(adaptive, before)
 
 
 def staged_frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -130,13 +146,9 @@ def stream_facts(spark: SparkSession, source: str, root: str, checkpoint: str,
     merged = {table: _last_merged(spark, folder, table) for table in _FACTS}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for table, rows in _FACTS.items():
-                if batch_id > merged[table]:
-                    _write_numbered(rows(batch), folder, table, batch_id)
-        finally:
-            batch.unpersist()
+        missing = {table: rows for table, rows in _FACTS.items() if batch_id > merged[table]}
+        if missing:
+            _write_batch(flatten_detections(batch), missing, folder, batch_id)
 
     writer = det.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/facts")
     _start(writer, trigger_once)
@@ -163,7 +175,7 @@ def stream_deduplicated(spark: SparkSession, source: str, root: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id > merged:
-            _write_numbered(batch, folder, table, batch_id)
+            _write_batch(batch, {table: lambda rows: rows}, folder, batch_id)
         else:  # its keys still have to reach the state
             batch.write.format("noop").mode("overwrite").save()
 
@@ -174,9 +186,12 @@ def stream_deduplicated(spark: SparkSession, source: str, root: str, checkpoint:
 def stream_lake(spark: SparkSession, source: str, root: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, trigger_once: bool = False) -> DataFrame:
     """Process all frames available in ``source`` into the six tables; return their row counts."""
-    stream_facts(spark, source, root, checkpoint, max_files_per_trigger, trigger_once)
-    for table in ("car", "plate"):
-        stream_deduplicated(spark, source, root, checkpoint, table, max_files_per_trigger, trigger_once)
+    limits = (max_files_per_trigger, trigger_once)
+    write_tables_concurrently({
+        "facts": lambda: stream_facts(spark, source, root, checkpoint, *limits),
+        "car": lambda: stream_deduplicated(spark, source, root, checkpoint, "car", *limits),
+        "plate": lambda: stream_deduplicated(spark, source, root, checkpoint, "plate", *limits),
+    })
     parts = [
         read_table(spark, current(spark, root), t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in LAKE_TABLES
