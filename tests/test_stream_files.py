@@ -32,3 +32,9 @@ def test_all_tables_of_a_streamed_lake(spark, arriving, scratch):
     counts = streams.stream_lake(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
     assert {row["rows"] for row in counts.collect()} == {400}
     assert all(_files_a_day(f"{scratch}/lake", table) == {1} for table in LAKE_TABLES)
+
+
+def test_the_streamed_plate_table(spark, arriving, scratch):
+    plates = streams.stream_plate_table(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
+    assert plates.select("plate_id").distinct().count() == plates.count() == 400
+    assert _files_a_day(f"{scratch}/lake", "plate") == {1}
