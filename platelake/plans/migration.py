@@ -114,18 +114,21 @@ def compare_lakes(spark: SparkSession, old: str, new: str) -> DataFrame:
     parts = []
     for table in LAKE_TABLES:
         names = [name for name, _ in LAKE_COLUMNS[table] if name not in _OPEN[table]]
+        sides = []
         for folder, side in ((old, 1), (new, -1)):
             stored = stored_table(spark, folder, table)
             rows = read_table(spark, new, table).limit(0) if stored is None else stored
             kinds = {f.name: f.dataType for f in rows.schema.fields}
-            values = {name: _comparable(name, kinds[name]) if name in kinds else F.lit("no column") for name in names}
-            compared = F.array(
-                F.struct(F.lit(None).cast("string").alias("column_name"), F.array(*values.values()).alias("value")),
-                *(F.struct(F.lit(name).alias("column_name"), F.array(value).alias("value")) for name, value in values.items()),
-            )
-            parts.append(rows.select(F.lit(table).alias("table_name"), F.inline(compared)).groupBy(
-                "table_name", "column_name", "value"
-            ).agg((F.count("*") * side).alias("n")))
+            values = [_comparable(name, kinds[name]) if name in kinds else F.lit("no column") for name in names]
+            sides.append(rows.select(F.array(*values).alias("row"), F.lit(side).alias("n")))
+        # Rows that both lakes hold equally often add nothing to any column's difference.
+        differing = sides[0].union(sides[1]).groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0")
+        # Each whole row is counted by now, so only its side still matters.
+        compared = F.array(
+            F.struct(F.lit(None).cast("string").alias("column_name"), F.when(F.col("n") > 0, "old").otherwise("new").alias("value")),
+            *(F.struct(F.lit(name).alias("column_name"), F.get("row", F.lit(i)).alias("value")) for i, name in enumerate(names)),
+        )
+        parts.append(differing.select(F.lit(table).alias("table_name"), "n", F.inline(compared)))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.union(part)

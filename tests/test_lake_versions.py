@@ -121,3 +121,9 @@ def test_shared_copy_holds_neither_texts_nor_secret(spark, frames, scratch):
     assert pairs.count() == pairs.select("plateText").distinct().count()
     with pytest.raises(ValueError):
         sharing.pseudonym("plateText", "")
+
+
+def test_equal_rows_are_left_out_before_columns_are_compared(spark, data_dir, scratch):
+    lake_jobs.build_lake(spark, jobs.read_frames(spark, f"{data_dir}/sf0.001"), scratch)
+    plan = migration.compare_lakes(spark, scratch, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.rpartition("Generate inline")[2]
