@@ -38,3 +38,9 @@ def test_the_streamed_plate_table(spark, arriving, scratch):
     plates = streams.stream_plate_table(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
     assert plates.select("plate_id").distinct().count() == plates.count() == 400
     assert _files_a_day(f"{scratch}/lake", "plate") == {1}
+
+
+def test_merging_finds_one_file_a_batch_and_day(spark, arriving, scratch):
+    streams.stream_lake(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
+    days = compaction.compact_lake(spark, f"{scratch}/lake").collect()
+    assert len(days) == 18 and {(row["files_before"], row["files_after"]) for row in days} == {(2, 1)}
