@@ -62,15 +62,15 @@ def _task_starts(df: DataFrame) -> DataFrame:
     return tasks.select("_task", F.coalesce(before, F.lit(0)).alias("_start"))
 
 
-def _with_batch_id(df: DataFrame, starts: DataFrame, table: str, batch_id: int) -> DataFrame:
+def _with_batch_id(df: DataFrame, table: str, batch_id: int, starts: DataFrame | None = None) -> DataFrame:
     """Number the rows of a batch without gaps, in a range of ids that only this batch uses.
 
     A batch that is processed again gets the same range and replaces its own
-    rows. Rows are counted per task first (``starts``), so any number of tasks will do.
+    rows. Rows are counted per task first, unless ``starts`` has the counts, so any number of tasks will do.
     """
     cols = [c for c, _ in LAKE_COLUMNS[table]]
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = df.withColumns({"_task": F.spark_partition_id(), "_place": place}).join(F.broadcast(starts), "_task")
+    numbered = df.withColumns({"_task": F.spark_partition_id(), "_place": place}).join(F.broadcast(_task_starts(df) if starts is None else starts), "_task")
     ident = F.lit(batch_id << _ID_BITS) + F.col("_start") + F.col("_place")
     return numbered.select(ident.alias(cols[0]), *cols[1:], EVENT_DATE, F.lit(batch_id).cast("bigint").alias(BATCH))
 
@@ -117,7 +117,7 @@ def _write_batch(rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFr
         starts.count()
         write_tables_concurrently({
             table: (lambda t=table, make=make: write_table(
-                _with_batch_id(make(rows), starts, t, batch_id), table_path(root, t), [EVENT_DATE, BATCH], dynamic=True
+                _with_batch_id(make(rows), t, batch_id, starts), table_path(root, t), [EVENT_DATE, BATCH], dynamic=True
             )) for table, make in tables.items()
         })
     finally:
