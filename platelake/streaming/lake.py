@@ -37,6 +37,7 @@ from platelake.operators.tables import (
 )
 from platelake.plans.lake_jobs import write_tables_concurrently
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES, lake_schema, staging_schema
+from platelake.session import stream_session
 from platelake.sources.lake import read_table, table_path, write_table
 from platelake.sources.versions import current
 
@@ -128,7 +129,7 @@ def _write_batch(rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFr
 
 def staged_frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged frame files arriving in ``source``, oldest first."""
-    reader = spark.readStream.schema(staging_schema()).option("maxFileAge", "36500d")
+    reader = stream_session(spark).readStream.schema(staging_schema()).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

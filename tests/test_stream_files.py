@@ -28,6 +28,10 @@ def _files_a_day(root, table):
     return set(Counter(path.parent for path in Path(root, table).rglob("*.parquet")).values())
 
 
+def _state_stores(checkpoint):
+    return len([path for path in Path(checkpoint, "state/0").iterdir() if path.name.isdigit()])
+
+
 def test_all_tables_of_a_streamed_lake(spark, arriving, scratch):
     counts = streams.stream_lake(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
     assert {row["rows"] for row in counts.collect()} == {400}
@@ -44,3 +48,18 @@ def test_merging_finds_one_file_a_batch_and_day(spark, arriving, scratch):
     streams.stream_lake(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
     days = compaction.compact_lake(spark, f"{scratch}/lake").collect()
     assert len(days) == 18 and {(row["files_before"], row["files_after"]) for row in days} == {(2, 1)}
+
+
+def test_a_streamed_lake_keeps_a_state_store_a_core(spark, arriving, scratch):
+    streams.stream_lake(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints")
+    cores = spark.sparkContext.defaultParallelism
+    assert [_state_stores(f"{scratch}/checkpoints/{table}") for table in ("car", "plate")] == [cores, cores]
+
+
+def test_a_stream_that_has_begun_keeps_its_state_stores(spark, arriving, scratch, monkeypatch):
+    args = (spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints")
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "stream_session", lambda session: session)
+        streams.stream_plate_table(*args, max_files_per_trigger=1, trigger_once=True)
+    assert streams.stream_plate_table(*args).count() == 400
+    assert _state_stores(f"{scratch}/checkpoints/plate") == int(spark.conf.get("spark.sql.shuffle.partitions"))
