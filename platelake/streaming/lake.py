@@ -7,9 +7,8 @@ restarted without loss or repeats:
 * facts - bodyStyle, color, makeModelYear and country: every detection of
   every micro-batch is appended.
 * car and plate - ``dropDuplicates`` on the grouping key with no watermark:
-  the key set lives in the state store (use the RocksDB provider at scale),
-  so a key seen in any earlier batch is never emitted again, however late
-  its time.
+  the key set lives in the state store, on the executors' disks, so a key
+  seen in any earlier batch is never emitted again, however late its time.
 
 Sinks are ``foreachBatch`` writers that partition each table by
 ``event_date`` and by the micro-batch id and use dynamic partition
@@ -25,9 +24,10 @@ starts again writes to the merged lake and leaves out a batch that it holds.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.operators.frames import explode_detections
@@ -35,9 +35,10 @@ from platelake.operators.tables import (
     CAR_KEY, PLATE_KEY, body_style_rows, car_sightings, color_rows, country_rows,
     flatten_detections, make_model_year_rows, plate_sightings,
 )
+from platelake.plans.jobs import TABLE_FIELDS
 from platelake.plans.lake_jobs import write_tables_concurrently
 from platelake.schema import EVENT_DATE, LAKE_COLUMNS, LAKE_TABLES, lake_schema, staging_schema
-from platelake.session import stream_session
+from platelake.session import keep_state_on_disk, stream_session
 from platelake.sources.lake import read_table, table_path, write_table
 from platelake.sources.versions import current
 
@@ -57,10 +58,11 @@ def _task_starts(df: DataFrame) -> DataFrame:
     """How many rows lie in the tasks before each one; one row per task.
 
     ``df`` has to be persisted, or its tasks could change before its rows are numbered.
+    The result no longer refers to ``df``: joined with it, Spark would compute it from the stream again.
     """
-    tasks = df.groupBy(F.spark_partition_id().alias("_task")).agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
-    return tasks.select("_task", F.coalesce(before, F.lit(0)).alias("_start"))
+    tasks = df.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows")).orderBy("task").collect()
+    starts = accumulate((task["rows"] for task in tasks), initial=0)
+    return df.sparkSession.createDataFrame([(task["task"], start) for task, start in zip(tasks, starts)], "_task int, _start long")
 
 
 def _with_batch_id(df: DataFrame, table: str, batch_id: int, starts: DataFrame | None = None) -> DataFrame:
@@ -113,23 +115,22 @@ def _write_batch(rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFr
     before = conf.get(adaptive)
     conf.set(adaptive, True)
     rows.persist()
-    starts = _task_starts(rows).persist()
     try:
-        starts.count()
+        starts = _task_starts(rows)
         write_tables_concurrently({
             table: (lambda t=table, make=make: write_table(
                 _with_batch_id(make(rows), t, batch_id, starts), table_path(root, t), [EVENT_DATE, BATCH], dynamic=True
             )) for table, make in tables.items()
         })
     finally:
-        starts.unpersist()
         rows.unpersist()
         conf.set(adaptive, before)
 
 
-def staged_frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Staged frame files arriving in ``source``, oldest first."""
-    reader = stream_session(spark).readStream.schema(staging_schema()).option("maxFileAge", "36500d")
+def staged_frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                        plate_fields: list[str] | None = None) -> DataFrame:
+    """Staged frame files arriving in ``source``, oldest first, narrowed to ``plate_fields`` when given."""
+    reader = stream_session(spark).readStream.schema(staging_schema(plate_fields)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -163,13 +164,14 @@ def _start(writer, trigger_once: bool) -> None:
 def stream_deduplicated(spark: SparkSession, source: str, root: str, checkpoint: str, table: str,
                         max_files_per_trigger: int | None = None, trigger_once: bool = False) -> None:
     """Append car or plate rows whose grouping key was never seen before."""
-    det = explode_detections(staged_frame_stream(spark, source, max_files_per_trigger))
+    if table not in ("car", "plate"):
+        raise ValueError(f"{table} is not deduplicated")
+    det = explode_detections(staged_frame_stream(spark, source, max_files_per_trigger, TABLE_FIELDS[table]))
+    keep_state_on_disk(det.sparkSession)
     if table == "car":
         rows = car_sightings(det).dropDuplicates(CAR_KEY)
-    elif table == "plate":
-        rows = plate_sightings(det).dropDuplicates(PLATE_KEY)
     else:
-        raise ValueError(f"{table} is not deduplicated")
+        rows = plate_sightings(det).dropDuplicates(PLATE_KEY)
 
     folder = current(spark, root)
     merged = _last_merged(spark, folder, table)

@@ -1,5 +1,6 @@
 """Streams write each day of a batch as one file, not as one for every task (frames made up for the test)."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -63,3 +64,37 @@ def test_a_stream_that_has_begun_keeps_its_state_stores(spark, arriving, scratch
         streams.stream_plate_table(*args, max_files_per_trigger=1, trigger_once=True)
     assert streams.stream_plate_table(*args).count() == 400
     assert _state_stores(f"{scratch}/checkpoints/plate") == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _state_provider(checkpoint):
+    """Where the last micro-batch kept its state."""
+    last = max(Path(checkpoint, "offsets").glob("[0-9]*"), key=lambda path: int(path.name))
+    return json.loads(last.read_text().splitlines()[1])["conf"]["spark.sql.streaming.stateStore.providerClass"].rpartition(".")[2]
+
+
+def test_keys_seen_are_kept_on_disk_unless_a_stream_began_in_memory(spark, arriving, scratch):
+    streams.stream_plate_table(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints")
+    assert _state_provider(f"{scratch}/checkpoints/plate") == "RocksDBStateStoreProvider"
+
+    args = (arriving, f"{scratch}/older", f"{scratch}/older-checkpoints")
+    older = spark.newSession()
+    older.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    streams.stream_plate_table(older, *args, max_files_per_trigger=1, trigger_once=True)
+    spark.read.parquet(arriving).coalesce(1).write.mode("append").parquet(arriving)
+    assert streams.stream_plate_table(spark, *args).count() == 400
+    assert _state_provider(f"{scratch}/older-checkpoints/plate") == "HDFSBackedStateStoreProvider"
+
+
+def test_a_batch_is_read_and_deduplicated_once_from_the_fields_of_its_table(spark, arriving, scratch, monkeypatch, capsys):
+    updated = []
+
+    def run(query):
+        query.awaitTermination()
+        query.explain(extended=True)
+        updated.extend(state["numRowsUpdated"] for batch in query.recentProgress for state in batch["stateOperators"])
+
+    monkeypatch.setattr(streams, "_run", run)
+    streams.stream_plate_table(spark, arriving, f"{scratch}/lake", f"{scratch}/checkpoints", max_files_per_trigger=1)
+    plan = capsys.readouterr().out
+    assert updated == [200, 200]
+    assert "warpedBox" in plan and "makeModelYear" not in plan
